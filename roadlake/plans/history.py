@@ -13,6 +13,7 @@ from roadlake.functions import columns as C
 from roadlake.functions import scales as S
 from roadlake.operators import aggregates as A
 from roadlake.operators import breakdown as B
+from roadlake.operators import reports as R
 from roadlake.schema import FIELD_NAMES, HISTORY_TABLE
 from roadlake.session import configure
 from roadlake.sources.tables import read_table
@@ -121,3 +122,104 @@ def rows_of_day(df: DataFrame, run_date: str) -> DataFrame:
 def day_rows(spark: SparkSession, data_dir: str, run_date: str = "2024-01-02") -> DataFrame:
     """All 46 columns of the history rows of one event day, repeats kept."""
     return rows_of_day(history(spark, data_dir), run_date).select(*FIELD_NAMES)
+
+
+
+def daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.daily_state_totals(history(spark, data_dir))
+
+
+def top_counties_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.top_counties_per_state(history(spark, data_dir))
+
+
+def top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.top_streets(history(spark, data_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weekday_hour_profile(history(spark, data_dir))
+
+
+def severity_by_daylight_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.severity_by_daylight_hour(history(spark, data_dir))
+
+
+def weather_condition_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weather_condition_normalized(history(spark, data_dir))
+
+
+def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.severity_by_weather(history(spark, data_dir))
+
+
+def road_feature_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.road_feature_rates(history(spark, data_dir))
+
+
+def daylight_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.daylight_rates(history(spark, data_dir))
+
+
+def incident_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.incident_duration_stats(history(spark, data_dir))
+
+
+def rolling_county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rolling_county_counts(history(spark, data_dir))
+
+
+def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.day_over_day_change(history(spark, data_dir))
+
+
+def cumulative_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.cumulative_state_counts(history(spark, data_dir))
+
+
+def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_rollup(history(spark, data_dir))
+
+
+def source_severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.source_severity_cube(history(spark, data_dir))
+
+
+def out_of_range_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.out_of_range_readings(history(spark, data_dir))
+
+
+def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.history_quality_report(history(spark, data_dir))
+
+
+def history_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.history_dedupe(history(spark, data_dir))
+
+
+def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.distinct_incidents(history(spark, data_dir))
+
+
+def description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.description_terms(history(spark, data_dir))
+
+
+def zip_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.zip_area_counts(history(spark, data_dir))
+
+
+def airport_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.airport_weather_summary(history(spark, data_dir))
+
+
+def weather_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weather_report_delay(history(spark, data_dir))
+
+
+def grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.grid_hotspots(history(spark, data_dir))
+
+
+def county_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.county_anomaly_days(history(spark, data_dir))
