@@ -13,9 +13,12 @@ from roadlake.functions import columns as C
 from roadlake.functions import scales as S
 from roadlake.operators import aggregates as A
 from roadlake.operators import breakdown as B
+from roadlake.operators import linking as N
+from roadlake.operators import models as Q
 from roadlake.operators import reports as R
+from roadlake.operators import sketches as K
 from roadlake.schema import FIELD_NAMES, HISTORY_TABLE
-from roadlake.session import configure
+from roadlake.session import configure, shared_dir
 from roadlake.sources.tables import read_table
 
 
@@ -223,3 +226,46 @@ def grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.county_anomaly_days(history(spark, data_dir))
+
+
+def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_distinct_ids(history(spark, data_dir))
+
+
+def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_temperature_quantiles(history(spark, data_dir))
+
+
+def approx_heavy_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_heavy_counties(history(spark, data_dir))
+
+
+def approx_daily_distinct_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_daily_distinct_streets(history(spark, data_dir))
+
+
+def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.incident_episodes(history(spark, data_dir))
+
+
+def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.cross_source_duplicates(history(spark, data_dir))
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.hotspot_clusters(history(spark, data_dir))
+
+
+def severe_incident_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.severe_incident_model(history(spark, data_dir))
+
+
+def incident_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.incident_count_forecast(history(spark, data_dir))
+
+
+def incident_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of incidents; iterations checkpoint to the shared checkpoint folder."""
+    df = history(spark, data_dir)
+    shared_dir(spark)
+    return N.incident_components(df)

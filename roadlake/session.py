@@ -39,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
         return configured.rstrip("/")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadlake"
     spark.conf.set("spark.checkpoint.dir", base)
