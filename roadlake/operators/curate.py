@@ -18,6 +18,11 @@ from roadlake.schema import FIELD_NAMES
 RAW_KEEP = [*FIELD_NAMES, "message_id", "ingest_time"]
 
 
+def _landing_order():
+    """Orders landings by ingest_time, known times first, so a NULL time never hides a row."""
+    return F.struct(F.col("ingest_time").isNull(), F.col("ingest_time"))
+
+
 def first_landings(raw: DataFrame) -> DataFrame:
     """One raw row per message_id: the earliest landing, all fields and ingest_time unchanged.
 
@@ -26,7 +31,7 @@ def first_landings(raw: DataFrame) -> DataFrame:
     """
     row = F.struct(*[F.col(c) for c in FIELD_NAMES])
     first = raw.groupBy("message_id").agg(
-        F.min_by(row, F.col("ingest_time")).alias("r"),
+        F.min_by(row, _landing_order()).alias("r"),
         F.min("ingest_time").alias("ingest_time"),
     )
     return first.select(*[F.col(f"r.{c}").alias(c) for c in FIELD_NAMES], "message_id", "ingest_time")
@@ -36,7 +41,7 @@ def message_landings(raw: DataFrame) -> DataFrame:
     """One row per message_id with its fields, first ingest_time and number of landings."""
     row = F.struct(*[F.col(c) for c in FIELD_NAMES])
     return raw.groupBy("message_id").agg(
-        F.min_by(row, F.col("ingest_time")).alias("r"),
+        F.min_by(row, _landing_order()).alias("r"),
         F.min("ingest_time").alias("first_ingest"),
         F.count(F.lit(1)).alias("landings"),
     )
