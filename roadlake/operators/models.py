@@ -6,6 +6,7 @@ centroid sums, logistic-regression gradients) rather than gathering rows on the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions import columns as C
-from roadlake.operators.linking import distinct_rows
+from roadlake.operators.linking import row_fingerprint
 from roadlake.schema import DAYLIGHT, FLAGS
 
 # Weather measures used as model features.
@@ -77,7 +78,7 @@ def hotspot_clusters(df: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     )
 
 
-def severity_features(df: DataFrame) -> DataFrame:
+def severity_features(df: DataFrame, *extra) -> DataFrame:
     """Model inputs: weather measures, folded condition, flags, daylight, state and hour."""
     condition = F.lower(F.trim(F.regexp_replace(F.regexp_replace("Weather_Condition", "[–—]", "-"), r"\s+", " ")))
     cols = [F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES]
@@ -89,7 +90,7 @@ def severity_features(df: DataFrame) -> DataFrame:
         F.coalesce(F.col("State"), F.lit("unknown")).alias("state"),
         C.event_hour().cast("string").alias("hour"),
     ]
-    return df.select("ID", "Start_Time", "Severity", *cols)
+    return df.select("ID", "Start_Time", "Severity", *cols, *extra)
 
 
 def severity_pipeline() -> Pipeline:
@@ -123,11 +124,19 @@ def severe_incident_model(df: DataFrame, cutoff: str = "2023-11-01") -> DataFram
     on, repeats included. Severity, ID, Description and End_Time are never features.
     """
     start = F.to_timestamp(F.lit(cutoff))
-    train_rows = distinct_rows(df.where(F.col("Start_Time") < start), list(df.columns)).drop("fp")
-    train = severity_features(train_rows).where(F.col("Severity").isNotNull()).withColumn(
+    # Exact repeats count once: features are projected first, then deduplicated on the
+    # fingerprint of the whole row, so the shuffle carries the features only.
+    earlier = severity_features(df.where(F.col("Start_Time") < start), row_fingerprint().alias("fp"))
+    train = earlier.dropDuplicates(["fp"]).drop("fp").where(F.col("Severity").isNotNull()).withColumn(
         "label", C.is_severe().cast("double")
     )
-    model = severity_pipeline().fit(train)
+    # Fitting passes over the training rows several times (imputer, indexer, optimiser), so the
+    # deduplicated features are kept rather than recomputed through the shuffle each time.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = severity_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(severity_features(df.where(F.col("Start_Time") >= start)))
     return scored.select("ID", "Start_Time", vector_to_array("probability")[1].alias("p_severe"))
 

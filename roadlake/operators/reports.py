@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions import columns as C
 from roadlake.functions import text as X
+from roadlake.operators.linking import row_fingerprint
 from roadlake.operators.stats import nearest_rank
 from roadlake.schema import DAYLIGHT, FIELD_NAMES, FLAGS
 
@@ -233,7 +234,10 @@ def out_of_range_readings(df: DataFrame) -> DataFrame:
 
 
 def history_quality_report(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, distinct non-null values, and duplicate whole rows (same in every row)."""
+    """Per column: rows, NULLs, distinct non-null values, and duplicate whole rows (same in every row).
+
+    Distinct whole rows are counted by fingerprint, a narrow key, rather than by all columns.
+    """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in FIELD_NAMES]))
     per_value = (
         df.select(pairs.alias("p"))
@@ -245,7 +249,7 @@ def history_quality_report(df: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.count("v").alias("distinct_values"),
     )
-    distinct_rows = df.select(*FIELD_NAMES).distinct().agg(_count().alias("distinct_rows"), F.lit(1).alias("_k"))
+    distinct_rows = df.agg(F.count_distinct(row_fingerprint()).alias("distinct_rows"), F.lit(1).alias("_k"))
     joined = per_column.withColumn("_k", F.lit(1)).join(F.broadcast(distinct_rows), "_k")
     return joined.select(
         "column_name", "rows", "nulls", "distinct_values", (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows")
@@ -260,14 +264,16 @@ def history_dedupe(df: DataFrame) -> DataFrame:
 def distinct_incidents(df: DataFrame) -> DataFrame:
     """Per day and state: rows, distinct ids and distinct whole rows.
 
-    Whole rows are collapsed first (with their multiplicity), so the per-day step sees each
-    distinct record once and needs no multi-column distinct expansion.
+    Whole rows are identified by their fingerprint, so the shuffles carry a few narrow keys
+    instead of all 46 columns: rows collapse per record, then per id, then per day and state.
     """
-    records = df.groupBy(*FIELD_NAMES).agg(_count().alias("n"))
-    return records.groupBy(C.event_date().alias("Date"), "State").agg(
+    keyed = df.select(C.event_date().alias("Date"), "State", "ID", row_fingerprint().alias("fp"))
+    records = keyed.groupBy("Date", "State", "ID", "fp").agg(_count().alias("n"))
+    per_id = records.groupBy("Date", "State", "ID").agg(F.sum("n").alias("n"), _count().alias("records"))
+    return per_id.groupBy("Date", "State").agg(
         F.sum("n").alias("rows"),
-        F.count_distinct("ID").alias("distinct_ids"),
-        _count().alias("distinct_records"),
+        F.count("ID").alias("distinct_ids"),
+        F.sum("records").alias("distinct_records"),
     )
 
 
