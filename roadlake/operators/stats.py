@@ -8,25 +8,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nearest_rank(df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def nearest_rank(
+    df: DataFrame, groups: list[str], value: str, probs: dict[str, float], bucket_width: float = 1.0
+) -> DataFrame:
     """Nearest-rank percentiles: per group, the smallest value with at least share p at or below.
 
-    Rows are first counted per (group, value), so the ordered window that follows runs over the
-    distinct values of a group rather than over its rows; a hot group with many repeated values
-    stays small. Shares are compared in exact decimal arithmetic (0.95 x 20 is exactly 19).
-    NULL values are ignored; output columns are named by the keys of ``probs``.
+    Exact, in two passes that never sort a whole group in one task:
+
+    1. Values are counted per (group, bucket of ``bucket_width``). A window over a group's
+       bucket counts (one row per occupied bucket) locates, for each p, the bucket holding the
+       target rank and the number of values below it.
+    2. Only rows in those target buckets are kept (a join with the small table of targets), and
+       their distinct values are ranked within the bucket to find the exact value.
+
+    A group with a hot value range therefore costs one bucket's distinct values per task. Shares
+    are compared in exact decimal arithmetic (0.95 x 20 is exactly 19). NULL values are ignored;
+    output columns are named by the keys of ``probs``.
     """
-    per_value = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    ranked = per_value.select(
+    values = df.where(F.col(value).isNotNull()).select(
+        *groups, F.col(value).alias("_v"), F.floor(F.col(value) / F.lit(bucket_width)).alias("_b")
+    )
+    per_bucket = values.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_bucket.select(
         *groups,
-        value,
+        "_b",
         F.sum("_n").over(ordered).alias("_cum"),
-        F.sum("_n").over(whole).alias("_total"),
+        (F.sum("_n").over(ordered) - F.col("_n")).alias("_below"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("_total"),
+    )
+    need = F.array(
+        *[F.struct(F.lit(name).alias("p"), F.ceil(F.lit(Decimal(str(p))) * F.col("_total")).alias("rank")) for name, p in probs.items()]
+    )
+    wanted = cum.select("*", F.explode(need).alias("_t")).where(
+        (F.col("_cum") >= F.col("_t.rank")) & (F.col("_below") < F.col("_t.rank"))
+    ).select(
+        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)],
+        F.col("_b").alias("_kb"),
+        "_below",
+        F.col("_t.p").alias("_p"),
+        F.col("_t.rank").alias("_rank"),
+    )
+    # One target row per group and percentile; joined null-safely on the group keys.
+    cond = [F.col(g).eqNullSafe(F.col(f"_k{i}")) for i, g in enumerate(groups)] + [F.col("_b") == F.col("_kb")]
+    inside = (
+        values.join(wanted, cond)
+        .select(*groups, "_p", "_below", "_rank", "_v")
+        .groupBy(*groups, "_p", "_below", "_rank", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    picks = []
-    for name, p in probs.items():
-        need = F.ceil(F.lit(Decimal(str(p))) * F.col("_total"))
-        picks.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(name))
-    return ranked.groupBy(*groups).agg(*picks)
+    within = Window.partitionBy(*groups, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = inside.select(*groups, "_p", "_v", (F.col("_below") + F.sum("_n").over(within)).alias("_cum"), "_rank")
+    picked = located.where(F.col("_cum") >= F.col("_rank")).groupBy(*groups, "_p").agg(F.min("_v").alias("_v"))
+    return picked.groupBy(*groups).pivot("_p", list(probs)).agg(F.first("_v"))
