@@ -18,7 +18,9 @@ from roadlake.plans import history, jobs
 
 @pytest.fixture(scope="module")
 def hist(spark):
-    return spark.read.parquet(f"{sf_dir('sf0.01')}/accident_history.parquet").cache()
+    df = spark.read.parquet(f"{sf_dir('sf0.01')}/accident_history.parquet").cache()
+    yield df
+    df.unpersist()
 
 
 def total(df, col="count"):

@@ -10,6 +10,12 @@ from roadlake.plans import history, landing
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Plans must show the Parquet scan, not a table another test left cached.
+    spark.catalog.clearCache()
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
