@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions import casts as K
 from roadlake.functions import columns as C
+from roadlake.operators.stats import column_profile
 from roadlake.schema import FIELD_NAMES
 
 RAW_KEEP = [*FIELD_NAMES, "message_id", "ingest_time"]
@@ -104,17 +105,15 @@ def cast_failure_summary(raw: DataFrame) -> DataFrame:
 def text_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column of text: rows, nulls, legacy 'None' markers, blanks and distinct values.
 
-    The table is unpivoted to (column, value) pairs once; a grouped aggregate per (column, value)
-    collapses repeats map-side, and a second small aggregate per column finishes the counts.
+    Columns are profiled as text (non-text columns are cast), with case and white space
+    significant; see ``column_profile`` for how the counts are distributed.
     """
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in columns])).alias("p")
-    ).select(F.col("p.k").alias("column_name"), F.col("p.v").alias("v"))
-    per_value = pairs.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.col("v") == F.lit(K.LEGACY_MISSING), F.col("n")).otherwise(0)).alias("none_text"),
-        F.sum(F.when(F.col("v").rlike(r"^\s*$"), F.col("n")).otherwise(0)).alias("blank"),
-        F.count("v").alias("distinct_values"),
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return column_profile(
+        text,
+        columns,
+        {
+            "none_text": lambda c: c == F.lit(K.LEGACY_MISSING),
+            "blank": lambda c: c.rlike(r"^\s*$"),
+        },
     )

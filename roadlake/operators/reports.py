@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlake.functions import columns as C
 from roadlake.functions import text as X
 from roadlake.operators.linking import row_fingerprint
-from roadlake.operators.stats import nearest_rank
+from roadlake.operators.stats import column_profile, nearest_rank
 from roadlake.schema import DAYLIGHT, FIELD_NAMES, FLAGS
 
 SEVERE = C.is_severe
@@ -236,19 +236,10 @@ def out_of_range_readings(df: DataFrame) -> DataFrame:
 def history_quality_report(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, distinct non-null values, and duplicate whole rows (same in every row).
 
-    Distinct whole rows are counted by fingerprint, a narrow key, rather than by all columns.
+    Values and whole rows are compared by fingerprint (see ``column_profile``), so the shuffles
+    carry narrow keys rather than the columns themselves.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in FIELD_NAMES]))
-    per_value = (
-        df.select(pairs.alias("p"))
-        .groupBy(F.col("p.k").alias("column_name"), F.col("p.v").alias("v"))
-        .agg(_count().alias("n"))
-    )
-    per_column = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.count("v").alias("distinct_values"),
-    )
+    per_column = column_profile(df, FIELD_NAMES)
     distinct_rows = df.agg(F.count_distinct(row_fingerprint()).alias("distinct_rows"), F.lit(1).alias("_k"))
     joined = per_column.withColumn("_k", F.lit(1)).join(F.broadcast(distinct_rows), "_k")
     return joined.select(

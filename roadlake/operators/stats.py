@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,3 +62,56 @@ def nearest_rank(
     located = inside.select(*groups, "_p", "_v", (F.col("_below") + F.sum("_n").over(within)).alias("_cum"), "_rank")
     picked = located.where(F.col("_cum") >= F.col("_rank")).groupBy(*groups, "_p").agg(F.min("_v").alias("_v"))
     return picked.groupBy(*groups).pivot("_p", list(probs)).agg(F.first("_v"))
+
+
+def value_fingerprint(c: Column) -> Column:
+    """96-bit fingerprint of one value (64-bit xxHash and 32-bit Murmur3)."""
+    return F.struct(F.xxhash64(c).alias("h1"), F.hash(c).alias("h2"))
+
+
+def column_profile(
+    df: DataFrame, columns: list[str], counters: dict[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
+    """Per column: ``rows``, ``nulls``, one count per named predicate, and ``distinct_values``.
+
+    Row-level counts come from one global aggregate (partial per task, one row out). Distinct
+    non-null values are counted from (column, value fingerprint) pairs, so the shuffle carries
+    16 bytes per pair whatever the width of the value (long descriptions included); two distinct
+    values of one column share a fingerprint with probability about n^2 / 2^97.
+    """
+    counters = counters or {}
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(columns):
+        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null{i}"))
+        for name, pred in counters.items():
+            aggs.append(F.count(F.when(pred(F.col(c)), 1)).alias(f"_{name}{i}"))
+    wide = df.agg(*aggs)
+    per_column = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("k"),
+                    F.lit(c).alias("column_name"),
+                    F.col("rows").alias("rows"),
+                    F.col(f"_null{i}").alias("nulls"),
+                    *[F.col(f"_{name}{i}").alias(name) for name in counters],
+                )
+                for i, c in enumerate(columns)
+            ]
+        )
+    )
+    counts = wide.select(per_column.alias("r")).select("r.*")
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), value_fingerprint(F.col(c)).alias("f")))
+                      for i, c in enumerate(columns)])
+        ).alias("p")
+    ).where(F.col("p").isNotNull())
+    distinct = (
+        pairs.groupBy(F.col("p.k").alias("k"), F.col("p.f").alias("f")).agg(F.lit(1).alias("_one"))
+        .groupBy("k").agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    out = counts.join(distinct, "k", "left").select(
+        "column_name", "rows", "nulls", *counters, F.coalesce(F.col("distinct_values"), F.lit(0)).alias("distinct_values")
+    )
+    return out
