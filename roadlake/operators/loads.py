@@ -39,11 +39,15 @@ def curated_layout(df: DataFrame) -> DataFrame:
 def typed_days(raw: DataFrame, from_date: str, to_date: str) -> DataFrame:
     """Typed records (one per message_id) whose Start_Time casts to a day in the range.
 
-    Raw rows are filtered on their parsed start day before the per-message shuffle; copies of a
-    message share their fields, so the filter keeps or drops all copies together.
+    Raw rows are filtered on their start day before the per-message shuffle; copies of a message
+    share their fields, so the filter keeps or drops all copies together. A raw table landed by
+    this package carries the parsed day as its ``Date`` partition column, and the filter then
+    prunes to the partitions of the range instead of parsing every row.
     """
-    start = K.parsed_start_time(F.col("Start_Time"))
-    day = F.to_date(start)
+    if "Date" in raw.columns:
+        day = F.col("Date")
+    else:
+        day = F.to_date(K.parsed_start_time(F.col("Start_Time")))
     in_range = raw.where((day >= F.to_date(F.lit(from_date))) & (day <= F.to_date(F.lit(to_date))))
     first = U.first_landings(in_range)
     return U.curate_records(first, keep=["message_id"])
@@ -53,13 +57,14 @@ def replace_days(df: DataFrame, path: str, days: list[str], present: set[str]) -
     """Replace the ``Date`` partitions of ``days`` at ``path`` with the rows of ``df``.
 
     ``present`` holds the days that have rows in ``df``; the others are written as empty
-    partitions so stale rows of those days disappear too.
+    partitions so stale rows of those days disappear too. Rows are rebalanced by day before the
+    write: few files per day, and a large day is still split across tasks.
     """
     spark = df.sparkSession
     if present:
         (
             df.where(F.col("Date").isin(sorted(present)))
-            .repartition("Date")
+            .hint("rebalance", "Date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("Date")
@@ -118,7 +123,7 @@ def load_curated_days(
 
 def seed_curated(history: DataFrame, curated_path: str) -> str:
     """Write a typed history table in the curated layout (Parquet partitioned by ``Date``)."""
-    curated_layout(history).repartition("Date").write.mode("overwrite").partitionBy("Date").parquet(curated_path)
+    curated_layout(history).hint("rebalance", "Date").write.mode("overwrite").partitionBy("Date").parquet(curated_path)
     return curated_path
 
 

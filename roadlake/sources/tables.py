@@ -58,11 +58,12 @@ def table_replace(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "Date", fmt: str = "parquet") -> str:
     """Replace only the partitions present in ``df``, leaving every other partition as it was.
 
-    Rows are clustered by the partition column first so each partition is written by one task,
-    giving one file per day instead of one per task and day.
+    The ``rebalance`` hint clusters rows by the partition column before writing, so a day is
+    written by few tasks rather than one file per task and day, while adaptive execution splits
+    a day too large for one task.
     """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
