@@ -8,6 +8,8 @@ so a bad value becomes NULL plus a failure flag instead of an error that stops t
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,7 +83,8 @@ def parsed_start_time(raw: Column) -> Column:
 def render_text(c: Column, kind: str) -> Column:
     """Typed value rendered as the raw table writes it; NULL stays NULL.
 
-    Strings unchanged, integers as digits, flags 'True'/'False', decimals in plain notation,
+    Strings unchanged, integers as digits, flags 'True'/'False', decimals in plain notation
+    without trailing zeros,
     times as 'yyyy-MM-dd HH:mm:ss' with a six-digit fraction only when it is non-zero.
     """
     if kind == "string":
@@ -89,7 +92,7 @@ def render_text(c: Column, kind: str) -> Column:
     if kind == "bigint":
         return c.cast("string")
     if kind == "decimal":
-        return c.cast("string")
+        return plain_decimal(c)
     if kind == "boolean":
         return F.when(c, F.lit("True")).when(~c, F.lit("False"))
     if kind == "timestamp":
@@ -101,6 +104,20 @@ def render_text(c: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind}")
 
 
+def plain_decimal(c: Column, scale: int = 9) -> Column:
+    """A decimal as plain text without trailing zeros: 29.920000000 -> '29.92', 0 -> '0'.
+
+    Casting a decimal to text switches to scientific notation below 1e-6 (0 gives '0E-9'), so
+    those values are rebuilt from their unscaled digits; at most three digits remain there.
+    """
+    tiny = F.abs(c) < F.lit(Decimal("0.000001"))
+    digits = F.lpad((F.abs(c) * F.lit(10**scale)).cast("bigint").cast("string"), scale, "0")
+    tiny_text = F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.lit("0."), digits)
+    text = F.when(tiny, tiny_text).otherwise(c.cast("string"))
+    trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(c == 0, F.lit("0")).otherwise(trimmed)
+
+
 def stringify_columns() -> list[Column]:
     """The 46 fields rendered as raw text, under their own names."""
     return [render_text(F.col(n), FIELD_KINDS[n]).alias(n) for n in FIELD_NAMES]

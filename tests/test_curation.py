@@ -156,3 +156,10 @@ def test_backfill_matches_daily_loads(spark):
     history = spark.read.parquet(f"{data}/accident_history.parquet")
     outside = history.where(F.to_date("Start_Time") < F.to_date(F.lit("2024-01-05"))).count()
     assert table.where(F.col("Date") < F.to_date(F.lit("2024-01-05"))).count() == outside
+
+
+def test_plain_decimal_text(spark):
+    vals = ["29.920000000", "0", "-0.000000001", "0.000000500", "0.000001000", "-12.5", "100", None]
+    df = spark.createDataFrame([(None if v is None else Decimal(v),) for v in vals], "x decimal(38,9)")
+    got = [r[0] for r in df.select(K.plain_decimal(F.col("x"))).collect()]
+    assert got == ["29.92", "0", "-0.000000001", "0.0000005", "0.000001", "-12.5", "100", None]
