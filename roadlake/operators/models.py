@@ -48,6 +48,8 @@ def hotspot_clusters(df: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
         "*", (F.cos(lat) * F.cos(lng)).alias("ux"), (F.cos(lat) * F.sin(lng)).alias("uy"), F.sin(lat).alias("uz")
     )
     features = VectorAssembler(inputCols=["ux", "uy", "uz"], outputCol="features").transform(unit)
+    # k-means passes over the points once per iteration; keep them rather than rescanning.
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(features)
     assigned = model.transform(features)
     per_cluster = assigned.groupBy("cluster").agg(
