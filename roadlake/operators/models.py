@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions import columns as C
@@ -80,6 +80,22 @@ def hotspot_clusters(df: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     )
 
 
+# Indicator features: poor visibility, freezing air, any precipitation, strong wind, late night.
+THRESHOLDS = ["low_visibility", "very_low_visibility", "freezing", "precipitating", "windy", "late_night"]
+
+
+def threshold_features() -> dict[str, Column]:
+    """The indicator features by name (threshold effects a linear model cannot form itself)."""
+    return {
+        "low_visibility": F.col("Visibility_mi") < 2,
+        "very_low_visibility": F.col("Visibility_mi") < 0.5,
+        "freezing": F.col("Temperature_F") <= 32,
+        "precipitating": F.col("Precipitation_in") > 0,
+        "windy": F.col("Wind_Speed_mph") >= 20,
+        "late_night": F.hour("Start_Time").between(0, 4),
+    }
+
+
 def severity_features(df: DataFrame, *extra) -> DataFrame:
     """Model inputs: weather measures, folded condition, flags, daylight, state and hour."""
     condition = F.lower(F.trim(F.regexp_replace(F.regexp_replace("Weather_Condition", "[–—]", "-"), r"\s+", " ")))
@@ -87,6 +103,7 @@ def severity_features(df: DataFrame, *extra) -> DataFrame:
     cols += [F.col(m).isNull().cast("double").alias(f"{m}_missing") for m in WEATHER_MEASURES]
     cols += [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f"flag_{f}") for f in FLAGS]
     cols += [F.coalesce((F.col(d) == F.lit("Night")).cast("double"), F.lit(0.0)).alias(f"night_{d}") for d in DAYLIGHT]
+    cols += [F.coalesce(cond.cast("double"), F.lit(0.0)).alias(name) for name, cond in threshold_features().items()]
     cols += [
         F.coalesce(condition, F.lit("unknown")).alias("condition"),
         F.coalesce(F.col("State"), F.lit("unknown")).alias("state"),
@@ -109,6 +126,7 @@ def severity_pipeline() -> Pipeline:
             + [f"{m}_missing" for m in WEATHER_MEASURES]
             + [f"flag_{f}" for f in FLAGS]
             + [f"night_{d}" for d in DAYLIGHT]
+            + list(THRESHOLDS)
             + [f"{c}_vec" for c in categorical],
             outputCol="features",
             handleInvalid="keep",
