@@ -74,44 +74,38 @@ def column_profile(
 ) -> DataFrame:
     """Per column: ``rows``, ``nulls``, one count per named predicate, and ``distinct_values``.
 
-    Row-level counts come from one global aggregate (partial per task, one row out). Distinct
-    non-null values are counted from (column, value fingerprint) pairs, so the shuffle carries
-    16 bytes per pair whatever the width of the value (long descriptions included); two distinct
-    values of one column share a fingerprint with probability about n^2 / 2^97.
+    One scan and one shuffle: every row emits, per column, the column's index, a 96-bit
+    fingerprint of the value (NULL for NULL) and the predicate flags. Rows are counted per
+    (column, fingerprint) with a map-side partial count, so a repeated value costs one row per
+    task, and the shuffle carries a few bytes per distinct value whatever its width (long
+    descriptions included). Two distinct values of one column share a fingerprint with
+    probability about n^2 / 2^97.
     """
     counters = counters or {}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null{i}"))
-        for name, pred in counters.items():
-            aggs.append(F.count(F.when(pred(F.col(c)), 1)).alias(f"_{name}{i}"))
-    wide = df.agg(*aggs)
-    per_column = F.explode(
+    entries = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(i).alias("k"),
-                    F.lit(c).alias("column_name"),
-                    F.col("rows").alias("rows"),
-                    F.col(f"_null{i}").alias("nulls"),
-                    *[F.col(f"_{name}{i}").alias(name) for name in counters],
+                    F.when(F.col(c).isNotNull(), value_fingerprint(F.col(c))).alias("f"),
+                    *[F.coalesce(pred(F.col(c)), F.lit(False)).alias(name) for name, pred in counters.items()],
                 )
                 for i, c in enumerate(columns)
             ]
         )
     )
-    counts = wide.select(per_column.alias("r")).select("r.*")
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), value_fingerprint(F.col(c)).alias("f")))
-                      for i, c in enumerate(columns)])
-        ).alias("p")
-    ).where(F.col("p").isNotNull())
-    distinct = (
-        pairs.groupBy(F.col("p.k").alias("k"), F.col("p.f").alias("f")).agg(F.lit(1).alias("_one"))
-        .groupBy("k").agg(F.count(F.lit(1)).alias("distinct_values"))
+    per_value = (
+        df.select(entries.alias("e"))
+        .groupBy(F.col("e.k").alias("k"), F.col("e.f").alias("f"))
+        .agg(F.count(F.lit(1)).alias("n"), *[F.max(f"e.{name}").alias(name) for name in counters])
     )
-    out = counts.join(distinct, "k", "left").select(
-        "column_name", "rows", "nulls", *counters, F.coalesce(F.col("distinct_values"), F.lit(0)).alias("distinct_values")
+    per_column = per_value.groupBy("k").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("f").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        *[F.sum(F.when(F.col(name), F.col("n")).otherwise(0)).alias(name) for name in counters],
+        F.count("f").alias("distinct_values"),
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    return per_column.select(
+        F.element_at(names, F.col("k") + 1).alias("column_name"), "rows", "nulls", *counters, "distinct_values"
     )
-    return out
