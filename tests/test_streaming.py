@@ -90,3 +90,35 @@ def test_streaming_hourly_counts_equal_batch_counts(spark):
 
 def test_raw_schema_has_message_columns():
     assert RAW_SCHEMA.fieldNames()[-2:] == ["message_id", "ingest_time"]
+
+
+def test_curation_and_breakdown_remember_messages_across_restart(spark, scratch_dir):
+    raw = spark.read.parquet(f"{sf_dir('sf0.01')}/raw_landing.parquet")
+    ranked = ranked_parts(raw, 2, "ingest_time")
+    first = ranked.where(F.col("_p") == 1).drop("_p")
+    # The second delivery repeats every message of the first, then adds the rest.
+    second = first.unionByName(ranked.where(F.col("_p") == 2).drop("_p"))
+    folder = f"{scratch_dir}/raw"
+    first.coalesce(1).write.parquet(folder)
+    streams.curate_stream_into(spark, f"{folder}/", f"{scratch_dir}/cur", max_files_per_trigger=1)
+    streams.breakdown_stream_into(spark, f"{folder}/", f"{scratch_dir}/bd", max_files_per_trigger=1)
+    second.coalesce(1).write.mode("append").parquet(folder)
+    table = streams.curate_stream_into(spark, f"{folder}/", f"{scratch_dir}/cur", max_files_per_trigger=1)
+    current = streams.breakdown_stream_into(spark, f"{folder}/", f"{scratch_dir}/bd", max_files_per_trigger=1)
+    loadable, _ = U.split_loadable(U.curate_types(raw))
+    curated = table.where(F.col("outcome") == "curated").select(*FIELD_NAMES, "Date")
+    assert same(curated, loadable.select(*FIELD_NAMES, "Date"))
+    assert same(current.select(*B.BREAKDOWN_COLUMNS), B.weather_breakdown(loadable))
+
+
+def test_dedupe_horizon_bounds_state(spark):
+    from roadlake.schema import ENVELOPE_SCHEMA
+    from roadlake.streaming import pipelines as P
+
+    bus = spark.read.parquet(f"{sf_dir('sf0.01')}/bus_messages.parquet")
+    source = P.read_stream(spark, f"{sf_dir('sf0.01')}/bus_messages.parquet", ENVELOPE_SCHEMA)
+    deduped = P.dedupe_messages(source, "publish_time", "7 days")
+    query = deduped.writeStream.format("memory").queryName("horizon_dedupe").trigger(availableNow=True).start()
+    P.run(query)
+    out = spark.table("horizon_dedupe")
+    assert out.count() == bus.select("message_id").distinct().count()
