@@ -6,7 +6,6 @@ Each takes a session and the folder holding the tables and returns a lazy DataFr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadlake.functions import casts as K
