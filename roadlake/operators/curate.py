@@ -16,9 +16,6 @@ from roadlake.functions import columns as C
 from roadlake.operators.stats import column_profile
 from roadlake.schema import FIELD_NAMES
 
-RAW_KEEP = [*FIELD_NAMES, "message_id", "ingest_time"]
-
-
 def _landing_order():
     """Orders landings by ingest_time, known times first, so a NULL time never hides a row."""
     return F.struct(F.col("ingest_time").isNull(), F.col("ingest_time"))

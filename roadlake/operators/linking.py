@@ -196,7 +196,10 @@ def incident_components(df: DataFrame, minutes: int = 30, km: float = 1.0) -> Da
         df.where(F.col("Start_Lat").isNotNull() & F.col("Start_Lng").isNotNull()),
         ["Start_Time", "Start_Lat", "Start_Lng", "State"],
     )
-    vertices = rows.withColumn("id", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    # Ids are fixed once by a reliable checkpoint, so a recomputed task cannot renumber vertices.
+    numbered = rows.withColumn("id", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    vertices = numbered.checkpoint()
+    numbered.unpersist()
     points = vertices.select("id", F.col("Start_Time").alias("t"), F.col("Start_Lat").alias("lat"), F.col("Start_Lng").alias("lng"))
     labels = connected_components(close_pairs(points, minutes, km))
     members = vertices.join(labels, "id")
