@@ -127,3 +127,16 @@ def test_severe_model_ranks_held_out_incidents(spark):
     )
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_severe", labelCol="label").evaluate(labelled)
     assert auc >= 0.58
+
+
+def test_daily_street_estimates_within_bounds(hist):
+    approx = K.approx_daily_distinct_streets(hist).toPandas()
+    complete = hist.where(F.col("State").isNotNull() & F.col("County").isNotNull() & F.col("Street").isNotNull())
+    exact = complete.groupBy(F.to_date("Start_Time").alias("Date")).agg(
+        F.count_distinct("State", "County", "Street").alias("exact")
+    ).toPandas()
+    rows = hist.groupBy(F.to_date("Start_Time").alias("Date")).count().toPandas()
+    both = approx.merge(exact, on="Date", how="left").merge(rows, on="Date")
+    assert (both["rows"] == both["count"]).all()
+    err = (both["approx_streets"] - both["exact"].fillna(0)).abs() / both["exact"].fillna(0).clip(lower=1)
+    assert (err <= 0.05).mean() >= 0.95 and err.max() <= 0.15
