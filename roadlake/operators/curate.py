@@ -114,3 +114,23 @@ def text_profile(df: DataFrame, columns: list[str]) -> DataFrame:
             "blank": lambda c: c.rlike(r"^\s*$"),
         },
     )
+
+
+def quarantine_by_day(raw: DataFrame) -> DataFrame:
+    """Per event day and field: messages quarantined for that field, and the smallest failing text.
+
+    Shows which fields keep which days' records out of the curated table. ``Date`` is the day of
+    Start_Time, NULL when Start_Time itself is missing or fails (those records belong to no day).
+    """
+    first = first_landings(raw)
+    failures = []
+    for name in FIELD_NAMES:
+        _, failed = K.cast_text(F.col(name), K.FIELD_KINDS[name])
+        failures.append(F.when(failed, F.struct(F.lit(name).alias("field"), F.col(name).alias("raw"))))
+    day = C.event_date(K.parsed_start_time(F.col("Start_Time")))
+    exploded = first.select(
+        day.alias("Date"), "message_id", F.explode(F.filter(F.array(*failures), lambda x: x.isNotNull())).alias("f")
+    )
+    return exploded.groupBy("Date", F.col("f.field").alias("field")).agg(
+        F.count_distinct("message_id").alias("records"), F.min("f.raw").alias("example")
+    )

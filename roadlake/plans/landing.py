@@ -36,6 +36,10 @@ def cast_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.cast_failure_summary(raw(spark, data_dir))
 
 
+def quarantine_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.quarantine_by_day(raw(spark, data_dir))
+
+
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.text_profile(raw(spark, data_dir), [*FIELD_NAMES, "message_id", "ingest_time"])
 
