@@ -162,3 +162,72 @@ AGGREGATE_INPUTS: list[str] = sorted(
     {"Start_Time", "City", "County", "State", "Country", "Weather_Condition", "Humidity_percent",
      "Precipitation_in", "Temperature_F", "Wind_Speed_mph", "Visibility_mi", *FLAGS, *DAYLIGHT}
 )
+
+
+def _table_keys() -> dict[str, dict[str, Column]]:
+    """Grouping keys of each reporting table (dimension columns first, then GRAIN)."""
+    date = C.event_date().alias("Date")
+    grain = {"Date": date, "County": F.col("County"), "State": F.col("State"), "Country": F.col("Country")}
+
+    def with_grain(dims: dict[str, Column]) -> dict[str, Column]:
+        return {**dims, **grain}
+
+    return {
+        "accidents_per_location_and_day": with_grain({"City": F.col("City")}),
+        "accidents_per_hour": with_grain({"Hour": C.event_hour()}),
+        "precipitation_ranges_per_location_and_day": with_grain({"precipitation_label": S.precipitation_label()}),
+        "accidents_per_weather_conditions": with_grain({"Weather_Condition": F.col("Weather_Condition")}),
+        "true_false_columns_per_location_and_day": with_grain({f: F.col(f) for f in FLAGS}),
+        "day_night_columns_per_location_and_day": with_grain({d: F.col(d) for d in DAYLIGHT}),
+        "humidity_ranges_per_location_and_day": with_grain({"humidity_label": S.humidity_label()}),
+        "wind_speed_ranges_per_location_and_day": with_grain({"wind_speed_label": S.wind_mph_label()}),
+        "temperature_ranges_per_location_and_day": with_grain({"temperature_label": S.temperature_label()}),
+        "visibility_ranges_per_location_and_day": with_grain({"visibility_label": S.visibility_label()}),
+    }
+
+
+# Output columns of each reporting table, as the single aggregates return them.
+TABLE_COLUMNS: dict[str, list[str]] = {
+    "accidents_per_location_and_day": ["Date", "Address", "City", "State", "count"],
+    "accidents_per_hour": ["Date", "Hour", "County", "State", "Country", "count"],
+    "precipitation_ranges_per_location_and_day": ["precipitation_label", *GRAIN, "count"],
+    "accidents_per_weather_conditions": ["Weather_Condition", *GRAIN, "count"],
+    "true_false_columns_per_location_and_day": [*FLAGS, *GRAIN, "count"],
+    "day_night_columns_per_location_and_day": [*DAYLIGHT, *GRAIN, "count"],
+    "humidity_ranges_per_location_and_day": ["humidity_label", *GRAIN, "count"],
+    "wind_speed_ranges_per_location_and_day": ["wind_speed_label", *GRAIN, "count"],
+    "temperature_ranges_per_location_and_day": ["temperature_label", *GRAIN, "count"],
+    "visibility_ranges_per_location_and_day": ["visibility_label", "count"],
+}
+
+
+def all_table_counts(df: DataFrame, tables: list[str] | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """The counts of several reporting tables from one scan and one shuffle.
+
+    One ``GROUPING SETS`` aggregate over the union of the tables' keys: each row is expanded
+    once per table, counted map-side, shuffled once, and tagged with ``grouping_id``. Returns
+    that result and, per table, the grouping id that selects its rows (a NULL key from the
+    data stays distinct from a key the table does not group by).
+    """
+    wanted = tables or list(TABLE_COLUMNS)
+    keys = _table_keys()
+    columns: dict[str, Column] = {}
+    for name in wanted:
+        for k, expr in keys[name].items():
+            columns.setdefault(k, expr)
+    order = list(columns)
+    keyed = df.select(*[expr.alias(k) for k, expr in columns.items()])
+    sets = [list(keys[name]) for name in wanted]
+    counted = keyed.groupingSets(sets, *order).agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid"))
+    ids = {}
+    for name, cols in zip(wanted, sets):
+        ids[name] = sum(1 << (len(order) - 1 - i) for i, k in enumerate(order) if k not in cols)
+    return counted, ids
+
+
+def table_from_counts(counted: DataFrame, ids: dict[str, int], name: str) -> DataFrame:
+    """One reporting table's rows out of ``all_table_counts``, with the table's own columns."""
+    rows = counted.where(F.col("_gid") == F.lit(ids[name]))
+    if name == "accidents_per_location_and_day":
+        rows = rows.withColumn("Address", C.address())
+    return rows.select(*TABLE_COLUMNS[name])

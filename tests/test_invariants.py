@@ -140,3 +140,19 @@ def test_daily_street_estimates_within_bounds(hist):
     assert (both["rows"] == both["count"]).all()
     err = (both["approx_streets"] - both["exact"].fillna(0)).abs() / both["exact"].fillna(0).clip(lower=1)
     assert (err <= 0.05).mean() >= 0.95 and err.max() <= 0.15
+
+
+def test_one_pass_tables_equal_single_aggregates(hist):
+    counted, ids = A.all_table_counts(hist)
+    for name, fn in A.AGGREGATE_TABLES.items():
+        one = A.table_from_counts(counted, ids, name)
+        single = fn(hist)
+        assert one.columns == single.columns, name
+        assert one.exceptAll(single).count() == 0 and single.exceptAll(one).count() == 0, name
+
+
+def test_one_pass_build_writes_the_same_tables(spark, hist, scratch_dir):
+    paths = jobs.write_aggregates(hist, f"{scratch_dir}/one", one_pass=True)
+    for name, path in paths.items():
+        written, single = spark.read.parquet(path), A.AGGREGATE_TABLES[name](hist)
+        assert written.exceptAll(single).count() == 0 and single.exceptAll(written).count() == 0, name
