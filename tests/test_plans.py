@@ -61,3 +61,16 @@ def test_condition_fold_runs_after_counting(spark):
     text = plan(history.weather_condition_normalized(spark, sf_dir("sf0.01")))
     python_at = text.index("ArrowEvalPython")
     assert text.rfind("HashAggregate", python_at) > python_at
+
+
+def test_daily_load_reads_only_its_day_partitions(spark, scratch_dir):
+    from roadlake.operators import loads as D
+    from roadlake.plans import jobs
+
+    bus = spark.read.parquet(f"{sf_dir('sf0.01')}/bus_messages.parquet")
+    jobs.land_envelopes(bus, f"{scratch_dir}/landed")
+    raw = jobs.read_landed(spark, f"{scratch_dir}/landed", "accepted")
+    text = plan(D.typed_days(raw, "2024-01-10", "2024-01-10"))
+    partition_filters = text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "Date" in partition_filters and "outcome" in partition_filters
+    assert D.typed_days(raw, "2024-01-10", "2024-01-10").where("Date != DATE'2024-01-10'").count() == 0
