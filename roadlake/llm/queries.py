@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import language
+from roadlake.llm import language, licenses, quality, samples
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,11 @@ def _fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def _joined(labels: Column) -> Column:
+    """Distinct labels in order, with commas between."""
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the language column of folds 1 to 4 of 5.
 
@@ -30,3 +35,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = language.fit_profiles(docs.where(_fold("doc_id", 5) != 0))
     found = language.predict_languages(docs, profiles)
     return found.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and license wording of every document.
+
+    The score is 1 if a template accepts part of the text, 0.5 if a license is only named.
+    """
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
+    named, worded = F.col("mentions.label"), F.col("matches.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.first").alias("first_word"),
+        F.array_max("mentions.first").alias("last_word"),
+        _joined(named).alias("base_labels"),
+        _joined(F.concat(named, worded)).alias("labels"),
+        F.when(F.size("matches") > 0, 1.0).when(F.size("mentions") > 0, 0.5).otherwise(0.0).alias("score"),
+    )
+
+
+# Ratings per grade that the quality model is fitted on, at most.
+RATINGS_PER_GRADE = 2000
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """A quality model of three grades: poor, good but toxic, and good, from the label table."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    graded = _table(spark, data_dir, "labels").select("doc_id", grade.alias("label"))
+    return quality.fit_quality(samples.labelled_sample(_table(spark, data_dir, "documents"), graded, RATINGS_PER_GRADE), grades=3)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, its chance to be better than poor, and whether it is kept."""
+    return quality.rate_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))

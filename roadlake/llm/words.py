@@ -67,12 +67,15 @@ class Words:
     """Word spans of a list of texts; null counts as empty.
 
     ``starts`` and ``ends`` are byte positions, and words ``offsets[i]`` to ``offsets[i + 1]``
-    belong to text ``i``. With ``fold`` all letters are lower-cased, otherwise only A-Z.
+    belong to text ``i``. With ``fold`` all letters are lower-cased, otherwise only A-Z. ``written``
+    holds the bytes as they were, at the same positions unless ``fold`` is set.
     """
 
     def __init__(self, texts: Sequence[str | None], members: np.ndarray = NOT_SPACE, fold: bool = False):
         parts = [(t.lower() if fold else t).encode("utf-8", "surrogatepass") if t else b"" for t in texts]
-        self.data = np.frombuffer(b"\n".join(parts).lower() + b"\n", np.uint8)
+        joined = b"\n".join(parts) + b"\n"
+        self.written = np.frombuffer(joined, np.uint8)
+        self.data = np.frombuffer(joined.lower(), np.uint8)
         inside = np.zeros(len(self.data) + 1, np.int8)
         inside[1:] = members[self.data]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
