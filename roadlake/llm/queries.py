@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import language, licenses, quality, samples
+from roadlake.llm import language, licenses, quality, samples, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,20 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document, its chance to be better than poor, and whether it is kept."""
     return quality.rate_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+
+
+# Training texts of each label for the toxicity network, at most.
+TOXICITY_SAMPLE = 2000
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learned from the labels of three folds of four.
+
+    Fold 2 is held out, so the scores can be tested there.
+    """
+    docs = _table(spark, data_dir, "documents")
+    known = _table(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2).select("doc_id", F.col("toxic").alias("label"))
+    share = known.agg(F.avg("label")).first()[0] or 0.0
+    model = toxicity.fit_toxicity(samples.labelled_sample(docs, known, TOXICITY_SAMPLE), share)
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
