@@ -6,10 +6,12 @@ They read whole tables, run one operator with production settings and derive com
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import language, licenses, quality, samples, toxicity
+from roadlake.llm import language, licenses, packing, quality, samples, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +89,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(samples.labelled_sample(docs, known, TOXICITY_SAMPLE), share)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences, with a checksum of its ids.
+
+    The tokenizer file is looked up in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
