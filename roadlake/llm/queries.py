@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import language, licenses, near_duplicates, packing, quality, samples, toxicity
+from roadlake.llm import language, licenses, near_duplicates, near_vectors, packing, quality, samples, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 of their five-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93, and each one's number of links."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
