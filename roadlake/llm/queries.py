@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import language, licenses, near_duplicates, near_vectors, packing, quality, samples, toxicity
+from roadlake.llm import decontamination, language, licenses, near_duplicates, near_vectors, packing, quality, samples, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,3 +109,8 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.93, and each one's number of links."""
     return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and how much of it agrees."""
+    return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
