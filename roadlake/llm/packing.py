@@ -28,6 +28,7 @@ from roadlake.session import run_dir
 SEQUENCE_TOKENS = 4096
 PARTITION_TOKENS = 2_000_000
 LEAST_PIECE = 512
+BROADCAST_ROWS = 200_000
 _REST = "\0rest"
 
 
@@ -64,32 +65,29 @@ def _serve(queues: dict[str, pd.DataFrame], length: int, least: int) -> Iterator
     total = sum(left.values())
     share = {q: left[q] / total for q in names}
     owed, row, start = dict.fromkeys(names, 0.0), dict.fromkeys(names, 0), dict.fromkeys(names, 0)
-    window, turn = 0, 0
+    window = 0
     while total:
         space, offset = min(length, total), 0
         for q in names:
             owed[q] += share[q] * space
-        idle = 0  # queues passed since the last piece; after a full turn the one owed most is served
+        turn = window % len(names)
+        due = [q for q in names[turn:] + names[:turn] if left[q] and owed[q] >= min(least, left[q])]
         while space:
-            q = names[turn % len(names)]
-            turn += 1
-            if left[q] and (owed[q] >= min(least, left[q]) or idle >= len(names) and q == max((n for n in names if left[n]), key=owed.get)):
-                idle = 0
-                quota = min(max(int(owed[q]), least), left[q], space)
-                owed[q] -= quota
-                left[q] -= quota
-                total -= quota
-                space -= quota
-                while quota:
-                    piece = min(quota, int(sizes[q][row[q]]) - start[q])
-                    yield q, row[q], start[q], piece, window, offset
-                    offset += piece
-                    quota -= piece
-                    start[q] += piece
-                    if start[q] == sizes[q][row[q]]:
-                        row[q], start[q] = row[q] + 1, 0
-            else:
-                idle += 1
+            # After those that are due, the queue that is owed most fills the window.
+            q = due.pop(0) if due else max((n for n in names if left[n]), key=owed.get)
+            quota = min(max(int(owed[q]), least), left[q], space)
+            owed[q] -= quota
+            left[q] -= quota
+            total -= quota
+            space -= quota
+            while quota:
+                piece = min(quota, int(sizes[q][row[q]]) - start[q])
+                yield q, row[q], start[q], piece, window, offset
+                offset += piece
+                quota -= piece
+                start[q] += piece
+                if start[q] == sizes[q][row[q]]:
+                    row[q], start[q] = row[q] + 1, 0
         window += 1
 
 
@@ -141,6 +139,9 @@ def pack_documents(
     placed = runs.join(queue_of, "source").withColumn("first", F.sum("tokens").over(in_queue) - F.col("tokens"))
     lengths = placed.groupBy("queue").agg(F.sum("tokens").alias("queue_tokens"))
     placed = placed.drop("tokens").join(lengths, "queue")
+    # One row per task and source: sent to every executor while that is small, or else the ids are shuffled once more.
+    if runs.count() <= BROADCAST_ROWS:
+        placed = F.broadcast(placed)
 
     per_part = F.col("queue_tokens") / parts
 
