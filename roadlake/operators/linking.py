@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions import columns as C
 from roadlake.schema import FIELD_NAMES
+from roadlake.session import shared_dir
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -151,19 +152,14 @@ def close_pairs(points: DataFrame, minutes: int, km: float) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return both.join(low, "src").where(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"), F.col("m").alias("dst")
-    ).where(F.col("src") != F.col("dst")).distinct()
+    return both.join(low, "src").where("dst > src and dst != m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    directed = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    low = directed.groupBy("u").agg(F.min("v").alias("m"))
-    joined = directed.join(low, "u")
-    out = joined.select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
-        low.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    )
-    return out.where(F.col("src") != F.col("dst")).distinct()
+    """``edges`` lead from larger to smaller ids."""
+    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    across = edges.join(low, "src").where("dst != m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return across.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -172,22 +168,25 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Alternates the large-star and small-star rewrites (Kiveris et al., 2014), which converge in
     O(log^2 n) rounds to stars around each component's smallest vertex. Every round is
     checkpointed to the cluster's checkpoint folder, cutting the lineage so a lost executor
-    recomputes one round, not the whole chain.
+    recomputes one round, not the whole chain. A round that leaves the number of edges and a
+    64-bit digest of them as they were is the last.
     """
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    size = current.count()
+    shared_dir(edges.sparkSession)  # names the checkpoint folder if none was set
+
+    def settled(df: DataFrame) -> tuple[DataFrame, tuple]:
+        kept = df.checkpoint()
+        return kept, tuple(kept.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
+
+    current, digest = settled(edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_size = nxt.count()
-        changed = nxt_size != size or nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() > 0
-        current, size = nxt, nxt_size
-        if not changed:
+        current, after = settled(_small_star(_large_star(current)))
+        if after == digest:
             break
+        digest = after
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    stars = current.select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("component"))
-    roots = current.select(F.least("src", "dst").alias("id"), F.least("src", "dst").alias("component"))
-    return stars.unionByName(roots).groupBy("id").agg(F.min("component").alias("component"))
+    roots = current.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+    return current.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(roots)
 
 
 def incident_components(df: DataFrame, minutes: int = 30, km: float = 1.0) -> DataFrame:
