@@ -49,20 +49,22 @@ def sketch_documents(docs: DataFrame, width: int, size: int, id_column: str) ->
     return rows.mapInPandas(sketch, "id bigint, n_shingles bigint, set_key binary, sketch array<bigint>")
 
 
-def _families(sketches: DataFrame, percent: int) -> DataFrame:
+def _families(sketches: DataFrame, percent: int, folder: str) -> DataFrame:
     """(id, family) of texts whose rarest sketch values meet those of another text."""
     share = percent / 100
     common = math.floor(SKETCH * share - _SURE * math.sqrt(SKETCH * share * (1 - share)))
     n = F.col("n_shingles")
     # A set within the sketch size is known in full; a similar larger set may drop a few of its values.
     fewest = F.when(n > SKETCH, common).otherwise(F.ceil(n * share) - F.greatest(F.ceil(n / share) - SKETCH, F.lit(0)))
-    listed = F.size("sketch") - F.greatest(fewest, F.lit(1)) + 1
-    values = sketches.select("id", F.size("sketch").alias("held"), listed.alias("listed"), F.explode("sketch").alias("value"))
+    values = sketches.select("id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    met = values.join(shared, "value").groupBy("id", "held", "listed").agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("met"))
+    met = values.join(shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("met"))
     # Values that no other text holds are the rarest and take up places first.
-    places = F.col("listed") - (F.col("held") - F.size("met"))
-    rarest = met.where(places > 0).select("id", F.explode(F.slice("met", F.lit(1), places.cast("int"))).alias("m")).select("id", "m.value")
+    alone = F.size("sketch") - F.size("met")
+    places = (F.size("sketch") - F.greatest(fewest, F.lit(1)) + 1 - alone).cast("int")
+    lists = met.join(sketches, "id").where(places > 0).select("id", F.explode(F.slice("met", F.lit(1), places)).alias("m")).select("id", "m.value")
+    lists.write.parquet(folder)
+    rarest = sketches.sparkSession.read.parquet(folder)
     hubs = rarest.groupBy("value").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
     edges = rarest.join(hubs, "value").where("id != hub").select(F.col("id").alias("src"), F.col("hub").alias("dst"))
     return connected_components(edges).withColumnRenamed("component", "family")
@@ -104,7 +106,9 @@ class _Block:
 
 def _link(width: int, percent: int):
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        """(src, dst) from each linked text of a pair of blocks to the first of its group."""
+        """(src, dst, whole) from each linked text of a pair of blocks to the smallest id of its group."""
+        rows = rows.sort_values("id", ignore_index=True)
+        whole = bool(rows["blocks"].iloc[0] == 1)
         block = _Block(rows["text"].tolist(), width)
         ids, side = rows["id"].to_numpy(), rows["block"].to_numpy()
         both = rows["low"].iloc[0] != rows["high"].iloc[0]
@@ -118,7 +122,7 @@ def _link(width: int, percent: int):
                 left = np.setdiff1d(left, found, assume_unique=True)
                 todo += found.tolist()
                 links += [(ids[f], ids[root]) for f in found]
-        return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
+        return pd.DataFrame(links, columns=["src", "dst"], dtype="int64").assign(whole=whole)
 
     return link
 
@@ -137,18 +141,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_colum
     sketches = spark.read.parquet(folder)
     classes = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     firsts = sketches.join(classes.select(F.col("first").alias("id"), "set_key"), ["id", "set_key"], "left_semi").dropDuplicates(["id"])
-    families = _families(firsts, percent)
+    families = _families(firsts, percent, f"{folder}-lists")
 
     members = firsts.select("id", "n_shingles").join(families, "id")
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     placed = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    pairs = placed.select("family", "id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pairs = placed.select("family", "id", "blocks", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     texts = docs.select(F.col(id_column).alias("id"), "text")
     cells = pairs.join(texts, "id").select(
-        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "text"
+        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "blocks", "block", "id", "text"
     )
-    links = cells.groupBy("family", "low", "high").applyInPandas(_link(width, percent), "src bigint, dst bigint")
-    groups = connected_components(links).withColumnRenamed("id", "first")
+    links = cells.groupBy("family", "low", "high").applyInPandas(_link(width, percent), "src bigint, dst bigint, whole boolean")
+    links.write.parquet(f"{folder}-links")
+    links = spark.read.parquet(f"{folder}-links")
+    # A family of one block is settled; groups that span blocks are still to be joined.
+    groups = links.where("whole").select(F.col("src").alias("first"), F.col("dst").alias("component"))
+    parts = links.where("not whole")
+    if not parts.isEmpty():
+        groups = groups.unionByName(connected_components(parts).withColumnRenamed("id", "first"))
 
     found = sketches.where("n_shingles > 0").select("id", "n_shingles", "set_key").join(classes, "set_key").join(groups, "first", "left")
     found = found.select("id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
