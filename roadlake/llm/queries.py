@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontamination, language, licenses, near_duplicates, near_vectors, packing, quality, samples, toxicity
+from roadlake.llm import decontamination, language, licenses, line_dedup, near_duplicates, near_vectors, packing, quality, samples, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +114,8 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and how much of it agrees."""
     return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has, word for word or nearly."""
+    return line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
