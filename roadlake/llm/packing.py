@@ -28,6 +28,8 @@ from roadlake.session import run_dir
 SEQUENCE_TOKENS = 4096
 PARTITION_TOKENS = 2_000_000
 LEAST_PIECE = 512
+# Texts that are encoded together, so that their common words are looked up once.
+SLICE_CHARACTERS = 6_000_000
 BROADCAST_ROWS = 200_000
 _REST = "\0rest"
 
@@ -44,7 +46,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc
         chunk, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
             texts = batch["text"].tolist()
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, SLICE_CHARACTERS):
                 ids = [x + end for x in encode_texts(texts[a:b], tokenizer)]
                 part, before = batch[a:b], []
                 for source, x in zip(part["source"], ids, strict=True):

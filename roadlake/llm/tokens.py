@@ -47,11 +47,11 @@ class _WordIds(dict):
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are here."""
-        new = [w for w in words if w not in self]
+        new = words.difference(self)
         if len(self) + len(new) > _REMEMBERED:
             self.clear()
             self.letters.clear()
-            new = list(words)
+            new = words
         parts, rest = [], []
         for word in new:
             letters = word.rstrip(_TAIL)
