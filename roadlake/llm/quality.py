@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.words import Words, mix, text_slices
@@ -121,6 +121,16 @@ def fit_quality(ratings: Sequence[tuple[str, int]], grades: int, steps: int = 20
     return QualityModel(weights.astype(np.float32), raw[0] + np.concatenate([[0.0], np.cumsum(np.exp(raw[1:]))]))
 
 
+def reaching(model: QualityModel, text: Column, level: int = 1) -> Column:
+    """The chance that ``text`` reaches grade ``level``, as a column expression."""
+
+    @F.pandas_udf("double")
+    def chance(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.reaches(texts.tolist())[:, level - 1])
+
+    return chance(text)
+
+
 def rate_quality(docs: DataFrame, model: QualityModel, level: int = 1, least: float = 0.5, id_column: str = "doc_id") -> DataFrame:
     """(id, expected_grade, tail_probability, kept) for every row of ``docs``; other columns are ignored.
 

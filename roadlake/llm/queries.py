@@ -118,4 +118,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document or line already has, word for word or nearly."""
-    return line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
+    kept = line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
