@@ -26,9 +26,14 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 LEGACY_MISSING = "None"
 
 
+def stripped(raw: Column) -> Column:
+    """Raw text without surrounding white space of any kind (``trim`` removes blanks only)."""
+    return F.regexp_replace(raw, r"^\s+|\s+$", "")
+
+
 def missing_text(raw: Column) -> Column:
     """True where raw text stands for a missing value: NULL or the legacy 'None' marker."""
-    return raw.isNull() | (F.trim(raw) == F.lit(LEGACY_MISSING))
+    return raw.isNull() | (stripped(raw) == F.lit(LEGACY_MISSING))
 
 
 def cast_text(raw: Column, kind: str) -> tuple[Column, Column]:
@@ -37,7 +42,7 @@ def cast_text(raw: Column, kind: str) -> tuple[Column, Column]:
     ``failed`` is true when the text is present but not of the accepted shape or out of range;
     a missing value gives (NULL, false).
     """
-    t = F.trim(raw)
+    t = stripped(raw)
     if kind == "string":
         value = F.when(missing_text(raw), F.lit(None).cast("string")).otherwise(raw)
         return value, F.lit(False)

@@ -63,10 +63,15 @@ def weekday(c: str | Column = "Start_Time") -> Column:
 
 
 def is_severe(c: str | Column = "Severity") -> Column:
-    """Severity 3 or 4 marks a severe incident."""
+    """Severity 3 or higher marks a severe incident."""
     return _col(c) >= F.lit(3)
 
 
+def is_three_or_four(c: str | Column = "Severity") -> Column:
+    """Severe on the regular scale of 1 to 4; raw data may hold values beyond it."""
+    return _col(c).isin(3, 4)
+
+
 def minutes_between(later: str | Column, earlier: str | Column) -> Column:
     """(later - earlier) in minutes, as double, with microsecond precision."""
     micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -22,9 +22,11 @@ def row_fingerprint() -> Column:
     """96-bit fingerprint of a whole row (64-bit xxHash and 32-bit Murmur3 of all 46 fields).
 
     Deduplicating on it shuffles a few bytes per row instead of every column; two different rows
-    share a fingerprint with probability about n^2 / 2^97.
+    share a fingerprint with probability about n^2 / 2^97. Hashes skip NULLs, so the text of NULL
+    flags is hashed too: it tells (30, NULL) from (NULL, 30).
     """
-    cols = [F.col(c) for c in FIELD_NAMES]
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in FIELD_NAMES])
+    cols = [nulls, *[F.col(c) for c in FIELD_NAMES]]
     return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
 
 

@@ -39,6 +39,9 @@ def curated_layout(df: DataFrame) -> DataFrame:
 def typed_days(raw: DataFrame, from_date: str, to_date: str) -> DataFrame:
     """Typed records (one per message_id) whose Start_Time casts to a day in the range.
 
+    Records whose Start_Time fails to cast could belong to any day, so they come along with a NULL
+    ``Date``. A missing Start_Time is no failure; such records belong to no day.
+
     Raw rows are filtered on their start day before the per-message shuffle; copies of a message
     share their fields, so the filter keeps or drops all copies together. A raw table landed by
     this package carries the parsed day as its ``Date`` partition column, and the filter then
@@ -48,22 +51,24 @@ def typed_days(raw: DataFrame, from_date: str, to_date: str) -> DataFrame:
         day = F.col("Date")
     else:
         day = F.to_date(K.parsed_start_time(F.col("Start_Time")))
-    in_range = raw.where((day >= F.to_date(F.lit(from_date))) & (day <= F.to_date(F.lit(to_date))))
-    first = U.first_landings(in_range)
+    in_range = (day >= F.to_date(F.lit(from_date))) & (day <= F.to_date(F.lit(to_date)))
+    failed = K.cast_text(F.col("Start_Time"), "timestamp")[1]
+    # The first condition needs the day alone, so it prunes partitions.
+    first = U.first_landings(raw.where(in_range | day.isNull()).where(in_range | failed))
     return U.curate_records(first, keep=["message_id"])
 
 
-def replace_days(df: DataFrame, path: str, days: list[str], present: set[str]) -> None:
+def replace_days(df: DataFrame, path: str, days: list[str], present: set[str | None]) -> None:
     """Replace the ``Date`` partitions of ``days`` at ``path`` with the rows of ``df``.
 
-    ``present`` holds the days that have rows in ``df``; the others are written as empty
+    ``present`` holds the days that have rows in ``df``, None for rows without a day; the others are written as empty
     partitions so stale rows of those days disappear too. Rows are rebalanced by day before the
     write: few files per day, and a large day is still split across tasks.
     """
     spark = df.sparkSession
     if present:
         (
-            df.where(F.col("Date").isin(sorted(present)))
+            df.where(F.col("Date").isin(sorted(present - {None})) | (F.col("Date").isNull() & F.lit(None in present)))
             .hint("rebalance", "Date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -88,8 +93,8 @@ def load_curated_days(
     """Load the raw records of a day range into the curated table; returns counts per outcome.
 
     Records whose every field casts are written to the curated partitions of their day.
-    Records of those days with a failing cast go to the quarantine table with their failing
-    column names; ``strict`` instead raises ``CastFailure`` before anything is written.
+    Records of those days with a failing cast, and all whose Start_Time fails, go to the quarantine
+    table with their failing column names; ``strict`` instead raises ``CastFailure`` before anything is written.
     ``mode="append"`` adds rows without replacing the days (reruns then duplicate them).
     """
     to_date = to_date or from_date
@@ -101,7 +106,7 @@ def load_curated_days(
             "Date", (F.size("reject_columns") == 0).alias("ok")
         ).count().collect()
         loaded_days = {r["Date"].isoformat() for r in outcome if r["ok"]}
-        rejected_days = {r["Date"].isoformat() for r in outcome if not r["ok"]}
+        rejected_days = {r["Date"] and r["Date"].isoformat() for r in outcome if not r["ok"]}
         rejected = sum(r["count"] for r in outcome if not r["ok"])
         if strict and rejected:
             raise CastFailure(f"{rejected} records of {from_date}..{to_date} fail to cast")

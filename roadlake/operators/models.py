@@ -180,15 +180,11 @@ def incident_count_forecast(df: DataFrame, horizon_days: int = 7, weeks: int = 4
         "County", "State", "n", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("w"), "last", "Date"
     ).select("County", "State", "n", "last", F.date_add("Date", F.col("w") * 7).alias("target"))
     forward = forward.where((F.col("target") > F.col("last")) & (F.col("target") <= F.date_add("last", horizon_days)))
-    sums = forward.groupBy("County", "State", "target").agg(F.sum("n").alias("s"))
     counties = dated.groupBy("County", "State").agg(F.first("last").alias("last"))
     days = counties.select(
         "County", "State", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("target")
     )
-    out = days.join(sums, ["County", "State", "target"], "left")
-    return out.select(
-        "County",
-        "State",
-        F.col("target").alias("Date"),
-        (F.coalesce(F.col("s"), F.lit(0)) / F.lit(float(weeks))).alias("forecast"),
-    )
+    # Every forecast day counts 0 once more, so days without incidents appear without a join.
+    zeros = days.select("County", "State", "target", F.lit(0).cast("long").alias("n"))
+    counted = forward.select("County", "State", "target", "n").unionByName(zeros)
+    return counted.groupBy("County", "State", F.col("target").alias("Date")).agg((F.sum("n") / F.lit(float(weeks))).alias("forecast"))

@@ -36,7 +36,7 @@ def top_k(df: DataFrame, partition: list[str], order: list[Column], k: int) -> D
 def daily_state_totals(df: DataFrame) -> DataFrame:
     return df.groupBy(C.event_date().alias("Date"), "State").agg(
         _count().alias("incidents"),
-        _severe_count().alias("severe"),
+        F.count(F.when(C.is_three_or_four(), 1)).alias("severe"),
         F.avg(F.col("Severity").cast("double")).alias("mean_severity"),
     )
 
@@ -114,7 +114,7 @@ def road_feature_rates(df: DataFrame) -> DataFrame:
             F.count(F.when(F.col(f), 1)).alias(f"{f}__t"),
             F.count(F.when(~F.col(f), 1)).alias(f"{f}__f"),
             F.count(F.when(F.col(f).isNull(), 1)).alias(f"{f}__n"),
-            F.count(F.when(F.col(f) & SEVERE(), 1)).alias(f"{f}__s"),
+            F.count(F.when(F.col(f) & C.is_three_or_four(), 1)).alias(f"{f}__s"),
         ]
     wide = df.agg(*aggs)
     rows = F.explode(
@@ -323,7 +323,7 @@ def weather_report_delay(df: DataFrame) -> DataFrame:
 
 def _tenth_cell(c: str) -> Column:
     """Lower edge of the tenth-of-a-degree cell holding a coordinate, as an exact decimal."""
-    return (F.floor(F.col(c) * 10) / 10).cast("decimal(38,9)")
+    return (F.floor(F.col(c).cast("decimal(20,9)") * 10) / 10).cast("decimal(38,9)")
 
 
 def grid_hotspots(df: DataFrame, k: int = 50) -> DataFrame:

@@ -52,7 +52,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: raw landings, distinct messages, loadable and rejected ones, late arrivals."""
     per_message = U.message_landings(raw(spark, data_dir))
     typed = U.curate_records(per_message, prefix="r.", keep=["message_id", "first_ingest", "landings"])
-    loadable = (F.size("reject_columns") == 0) & F.col("Start_Time").isNotNull()
+    loadable = F.size("reject_columns") == 0
     return typed.groupBy("Date").agg(
         F.sum("landings").alias("landed"),
         F.count(F.lit(1)).alias("messages"),

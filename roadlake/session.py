@@ -34,18 +34,22 @@ def build_session(master: str = "local[*]", app_name: str = "roadlake", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for staged tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Otherwise falls back to the
-    warehouse folder, which every executor can reach, and registers it as the checkpoint folder.
+    Uses ``spark.checkpoint.dir`` when the cluster names one, then the context's checkpoint folder.
+    With neither, a local session uses its warehouse folder; on a cluster that must be on shared
+    storage too, so a path on the local disk is refused there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
         return configured.rstrip("/")
+    if (known := spark.sparkContext.getCheckpointDir()) is not None:
+        return known.rstrip("/")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadlake"
-    spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base + "/checkpoints")
-    return base
+    if not spark.sparkContext.master.startswith("local") and base.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
