@@ -8,7 +8,7 @@ failed to cast, so one bad value quarantines one record rather than failing the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions import casts as K
@@ -63,10 +63,14 @@ def curate_types(raw: DataFrame) -> DataFrame:
     return typed.select(*FIELD_NAMES, "Date", "message_id", "reject_columns")
 
 
+def is_loadable() -> Column:
+    """Whether every field of a typed record cast and its Start_Time is known."""
+    return (F.size("reject_columns") == 0) & F.col("Start_Time").isNotNull()
+
+
 def split_loadable(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(loadable, quarantined): records whose every field cast and whose Start_Time is known."""
-    ok = (F.size("reject_columns") == 0) & F.col("Start_Time").isNotNull()
-    return typed.where(ok), typed.where(~ok)
+    """(loadable, quarantined) records."""
+    return typed.where(is_loadable()), typed.where(~is_loadable())
 
 
 def filter_run_date(df: DataFrame, run_date: str, date_column: str = "Date") -> DataFrame:

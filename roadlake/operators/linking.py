@@ -8,7 +8,7 @@ share; the exact distance and time tests then run on those candidates only.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions import columns as C
@@ -38,22 +38,23 @@ def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 def incident_episodes(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Chains of incidents on one street with no quiet gap above ``gap_minutes`` between starts.
 
-    ``session_window`` merges each start's ``gap``-long window with overlapping ones, so an
-    episode continues while the next start is at most ``gap_minutes`` after the previous one.
-    Spark merges sessions inside each task before the shuffle, so a busy street sends sessions,
-    not rows, across the network.
+    Starts in one bucket of ``gap_minutes`` always belong together, so they are first counted per
+    street and bucket, with a partial count in each task. Only buckets are then put in order, so a
+    busy street costs as many rows as it has busy buckets.
     """
     keys = ["State", "County", "Street"]
     rows = distinct_rows(df.where(F.col("Street").isNotNull() & F.col("County").isNotNull() & F.col("State").isNotNull()),
-                         [*keys, "Start_Time", "Severity"])
-    gap = f"{gap_minutes} minutes"
-    sessions = rows.groupBy(*keys, F.session_window("Start_Time", gap).alias("w")).agg(
-        F.min("Start_Time").alias("first_start"),
-        F.max("Start_Time").alias("last_start"),
-        F.count(F.lit(1)).alias("incidents"),
-        F.max("Severity").alias("max_severity"),
-    )
-    return sessions.select(*keys, "first_start", "last_start", "incidents", "max_severity")
+                         [*keys, "Start_Time", "Severity"]).where(F.col("Start_Time").isNotNull())
+    gap = gap_minutes * 60_000_000
+    counts = [F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"),
+              F.sum("incidents").alias("incidents"), F.max("max_severity").alias("max_severity")]
+    starts = rows.select(*keys, F.floor(F.unix_micros("Start_Time") / gap).alias("bucket"), F.col("Start_Time").alias("first_start"),
+                         F.col("Start_Time").alias("last_start"), F.lit(1).alias("incidents"), F.col("Severity").alias("max_severity"))
+    buckets = starts.groupBy(*keys, "bucket").agg(*counts)
+    order = Window.partitionBy(*keys).orderBy("bucket")
+    quiet = F.unix_micros("first_start") - F.unix_micros(F.lag("last_start").over(order))
+    numbered = buckets.withColumn("begins", (quiet.isNull() | (quiet > gap)).cast("int")).withColumn("episode", F.sum("begins").over(order))
+    return numbered.groupBy(*keys, "episode").agg(*counts).drop("episode")
 
 
 def cross_source_duplicates(df: DataFrame, seconds: int = 60, km: float = 0.2) -> DataFrame:

@@ -51,6 +51,7 @@ def hotspot_clusters(df: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     # k-means passes over the points once per iteration; keep them rather than rescanning.
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(features)
+    features.unpersist()
     assigned = model.transform(features)
     per_cluster = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("incidents"),
@@ -64,7 +65,7 @@ def hotspot_clusters(df: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     centres = per_cluster.select(
         "cluster", centre_lat.alias("center_lat"), centre_lng.alias("center_lng"), "incidents", "severe"
     )
-    spread = assigned.join(centres.select("cluster", "center_lat", "center_lng"), "cluster").groupBy("cluster").agg(
+    spread = assigned.join(F.broadcast(centres.select("cluster", "center_lat", "center_lng")), "cluster").groupBy("cluster").agg(
         F.avg(C.great_circle_km(F.col("lat"), F.col("lng"), F.col("center_lat"), F.col("center_lng"))).alias(
             "mean_distance_km"
         )

@@ -16,20 +16,20 @@ def nearest_rank(
 
     Exact, in two passes that never sort a whole group in one task:
 
-    1. Values are counted per (group, bucket of ``bucket_width``). A window over a group's
+    1. Equal values of a group are counted once, before any join, and the counts are summed per
+       bucket of ``bucket_width``. A window over a group's
        bucket counts (one row per occupied bucket) locates, for each p, the bucket holding the
        target rank and the number of values below it.
-    2. Only rows in those target buckets are kept (a join with the small table of targets), and
+    2. Only values in those target buckets are kept (a join with the small table of targets), and
        their distinct values are ranked within the bucket to find the exact value.
 
     A group with a hot value range therefore costs one bucket's distinct values per task. Shares
     are compared in exact decimal arithmetic (0.95 x 20 is exactly 19). NULL values are ignored;
     output columns are named by the keys of ``probs``.
     """
-    values = df.where(F.col(value).isNotNull()).select(
-        *groups, F.col(value).alias("_v"), F.floor(F.col(value) / F.lit(bucket_width)).alias("_b")
-    )
-    per_bucket = values.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    values = counted.select(*groups, "_v", "_n", F.floor(F.col("_v") / F.lit(bucket_width)).alias("_b"))
+    per_bucket = values.groupBy(*groups, "_b").agg(F.sum("_n").alias("_n"))
     ordered = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_bucket.select(
         *groups,
@@ -52,12 +52,7 @@ def nearest_rank(
     )
     # One target row per group and percentile; joined null-safely on the group keys.
     cond = [F.col(g).eqNullSafe(F.col(f"_k{i}")) for i, g in enumerate(groups)] + [F.col("_b") == F.col("_kb")]
-    inside = (
-        values.join(wanted, cond)
-        .select(*groups, "_p", "_below", "_rank", "_v")
-        .groupBy(*groups, "_p", "_below", "_rank", "_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    inside = values.join(wanted, cond).select(*groups, "_p", "_below", "_rank", "_v", "_n")
     within = Window.partitionBy(*groups, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = inside.select(*groups, "_p", "_v", (F.col("_below") + F.sum("_n").over(within)).alias("_cum"), "_rank")
     picked = located.where(F.col("_cum") >= F.col("_rank")).groupBy(*groups, "_p").agg(F.min("_v").alias("_v"))
