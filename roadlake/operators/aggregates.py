@@ -19,11 +19,6 @@ from roadlake.functions import scales as S
 from roadlake.schema import DAYLIGHT, FLAGS, GRAIN
 
 
-def with_date(df: DataFrame, date_column: str = "Start_Time") -> DataFrame:
-    """Adds or replaces ``Date``, the calendar date of ``date_column`` as written."""
-    return df.withColumn("Date", C.event_date(date_column))
-
-
 def grouped_count(df: DataFrame, dims: dict[str, Column] | list[str], grain: list[str] = GRAIN) -> DataFrame:
     """Counts rows per dimension values and GRAIN, projecting only what the grouping needs."""
     if isinstance(dims, list):

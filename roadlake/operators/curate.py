@@ -73,11 +73,6 @@ def split_loadable(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.where(is_loadable()), typed.where(~is_loadable())
 
 
-def filter_run_date(df: DataFrame, run_date: str, date_column: str = "Date") -> DataFrame:
-    """Rows of one event day; NULL dates never match."""
-    return df.where(F.col(date_column) == F.to_date(F.lit(run_date)))
-
-
 def stringify_records(df: DataFrame) -> DataFrame:
     """Typed rows rendered as the raw table's 46 text columns; casting back returns the input."""
     return df.select(*K.stringify_columns())
