@@ -2,9 +2,11 @@
 
 In each pass every vector gets a hash of random hyperplane sides, and vectors are sorted by
 label and hash, so that similar ones tend to stand close together. Each is compared with a
-bounded window of those before it. Pairs found are verified by exact cosine, and all passes
+bounded window of those before it. Where vectors are dense, more of them than a window share the
+leading bits; these are compared in full, in blocks of bounded size. So every pair that shares
+those bits in any pass is compared. Pairs found are verified by exact cosine, and all passes
 together link the vectors into groups. Within a group, whose members the passes have only
-chained together, blocks of bounded size are then compared in full to count each vector's links.
+chained together, blocks are then compared in full to count each vector's links.
 """
 
 from __future__ import annotations
@@ -25,14 +27,17 @@ BLOCK = 1024
 _BITS = 62
 
 
+def leading_bits(vectors: int, window: int = WINDOW) -> int:
+    """Bits that leave about ``window`` of evenly spread vectors, or fewer, with the same ones."""
+    return max(0, math.ceil(math.log2(max(1, vectors) / window)))
+
+
 def passes_needed(vectors: int, cosine: float, window: int = WINDOW, missed: float = 1e-4) -> int:
     """Passes after which a pair at the threshold stays apart with a chance of at most ``missed``.
 
-    A pair meets if its hashes agree on enough leading bits to leave about ``window`` vectors;
-    each bit agrees with chance 1 - angle / pi.
+    A pair meets if its hashes agree on all ``leading_bits``; each agrees with chance 1 - angle / pi.
     """
-    bits = max(0.0, math.log2(max(1, vectors) / window))
-    meets = (1 - math.acos(cosine) / math.pi) ** bits
+    meets = (1 - math.acos(cosine) / math.pi) ** leading_bits(vectors, window)
     return max(1, math.ceil(math.log(missed) / math.log(max(1e-12, 1 - meets)))) if meets < 1 else 1
 
 
@@ -97,6 +102,34 @@ def _neighbours(cosine: float, window: int):
     return compare
 
 
+def _blocks(members: DataFrame, keys: list[str]) -> DataFrame:
+    """``members``, with their number of ``rows`` by ``keys``, once for each pair (low, high) of blocks to compare."""
+    placed = members.withColumn("blocks", F.ceil(F.col("rows") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return pairs.select(*keys, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "vector")
+
+
+def _link_blocks(cosine: float):
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links that join the groups of two blocks, or of one, each row with the first of its group."""
+        ids, unit = rows["id"].to_numpy(), _matrix(rows["vector"])
+        near = unit @ unit.T >= cosine
+        np.fill_diagonal(near, False)
+        left, links = near.any(1), []
+        for root in np.flatnonzero(left):
+            if not left[root]:
+                continue
+            left[root], todo = False, [root]
+            while todo:
+                found = np.flatnonzero(near[todo.pop()] & left)
+                left[found] = False
+                todo += found.tolist()
+                links += [(ids[f], ids[root]) for f in found]
+        return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
+
+    return link
+
+
 def _count_links(cosine: float):
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         """Links of each vector of one block to the vectors of the other, itself left out."""
@@ -132,7 +165,8 @@ def near_vectors(
     fit = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = rows.where(F.col("label").isNotNull() & fit).withColumn("size", F.size("vector"))
     usable = usable.groupBy("id").agg(F.min(F.struct("label", "size", "vector")).alias("v")).select("id", "v.*")
-    passes = passes_needed(usable.count(), cosine, window)
+    vectors = usable.count()
+    passes = passes_needed(vectors, cosine, window)
     kind = usable.schema["label"].dataType.simpleString()
     folder = run_dir(spark, "vector-hashes")
     usable.mapInPandas(_hashes(passes), f"id bigint, label {kind}, size int, codes array<bigint>, vector array<double>").write.parquet(folder)
@@ -141,13 +175,17 @@ def near_vectors(
     turns = hashed.select("id", "label", "size", "vector", F.posexplode("codes").alias("turn", "code"))
     keys = ["turn", "label", "size", "code", "id"]
     ordered = turns.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    groups = connected_components(ordered.mapInPandas(_neighbours(cosine, window), "src bigint, dst bigint"))
+    links = ordered.mapInPandas(_neighbours(cosine, window), "src bigint, dst bigint")
+
+    # A window covers all that share the leading bits if they are at most one more than it.
+    run = ["turn", "label", "size", "start"]
+    starts = turns.withColumn("start", F.shiftright("code", _BITS - leading_bits(vectors, window)))
+    dense = starts.groupBy(*run).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > window + 1)
+    cells = _blocks(starts.join(dense, run), run).groupBy(*run, "low", "high")
+    groups = connected_components(links.unionByName(cells.applyInPandas(_link_blocks(cosine), "src bigint, dst bigint")))
 
     members = hashed.select("id", "vector").join(groups, "id")
-    blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = pairs.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "vector")
+    cells = _blocks(members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("rows")), "component"), ["component"])
     counts = cells.groupBy("component", "low", "high").applyInPandas(_count_links(cosine), "id bigint, links bigint")
     linked = counts.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id")
     found = rows.select("id").join(linked, "id", "left").select(

@@ -38,6 +38,17 @@ def test_links_and_groups_match_brute_force(spark):
     assert all(found[i] == (0, i) for i in [*range(1000, 1007), 2000])
 
 
+def test_pairs_in_a_dense_group_are_found(spark):
+    rng = np.random.default_rng(2)
+    group = rng.standard_normal(64) + 0.4 * rng.standard_normal((9_000, 64))  # cosines of about 0.85
+    group[6_000:] = group[:3_000] + 0.2 * rng.standard_normal((3_000, 64))  # each with one partner at about 0.98
+    group = group.astype(np.float32).astype(float)
+    unit = group / np.linalg.norm(group, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in near_vectors(build(spark, [(i, v, 0) for i, v in enumerate(group.tolist())]), cosine=0.93).collect()}
+    assert found == dict(enumerate(links.tolist()))
+
+
 def test_empty_table(spark):
     assert near_vectors(build(spark, [])).collect() == []
 
