@@ -32,7 +32,7 @@ def stripped(raw: Column) -> Column:
 
 
 def missing_text(raw: Column) -> Column:
-    """True where raw text stands for a missing value: NULL or the legacy 'None' marker."""
+    """True where text of a typed field stands for a missing value: NULL or the legacy 'None' marker, padded or not."""
     return raw.isNull() | (stripped(raw) == F.lit(LEGACY_MISSING))
 
 
@@ -42,10 +42,9 @@ def cast_text(raw: Column, kind: str) -> tuple[Column, Column]:
     ``failed`` is true when the text is present but not of the accepted shape or out of range;
     a missing value gives (NULL, false).
     """
+    if kind == "string":  # white space is part of the text here, so only the bare marker is missing
+        return F.nullif(raw, F.lit(LEGACY_MISSING)), F.lit(False)
     t = stripped(raw)
-    if kind == "string":
-        value = F.when(missing_text(raw), F.lit(None).cast("string")).otherwise(raw)
-        return value, F.lit(False)
     if kind == "bigint":
         value = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
     elif kind == "decimal":

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from comparing import sf_dir
 from roadlake.functions.text import fold_condition
 from roadlake.operators import breakdown as B
 from roadlake.operators import curate as U

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from comparing import sf_dir
 from pyspark.sql import functions as F
 
 from roadlake.functions import casts as K
@@ -80,7 +81,7 @@ def test_redelivered_message_is_curated_once(spark):
 
 
 def test_stringify_round_trip(spark):
-    history = spark.read.parquet(f"{__import__('conftest').sf_dir('sf0.01')}/accident_history.parquet")
+    history = spark.read.parquet(f"{sf_dir('sf0.01')}/accident_history.parquet")
     text = U.stringify_records(history)
     values, _ = K.curated_columns()
     back = text.select(*values)
@@ -145,7 +146,6 @@ def test_strict_load_fails_without_writing(spark, scratch_dir):
 
 
 def test_backfill_matches_daily_loads(spark):
-    from conftest import sf_dir
     from roadlake.plans import jobs
 
     data = sf_dir("sf0.01")
@@ -158,6 +158,13 @@ def test_backfill_matches_daily_loads(spark):
     assert table.where(F.col("Date") < F.to_date(F.lit("2024-01-05"))).count() == outside
 
 
+def test_only_the_bare_marker_is_missing_in_text_fields(spark):
+    row = raw_row("m1", dt.datetime(2024, 1, 15, 12), Street=" None ", City="None", Temperature_F=" None ", Description="None of the lanes")
+    typed = U.curate_types(raw_df(spark, [row])).first()
+    assert (typed["Street"], typed["City"], typed["Description"]) == (" None ", None, "None of the lanes")
+    assert typed["Temperature_F"] is None and typed["reject_columns"] == []
+
+
 def test_plain_decimal_text(spark):
     vals = ["29.920000000", "0", "-0.000000001", "0.000000500", "0.000001000", "-12.5", "100", None]
     df = spark.createDataFrame([(None if v is None else Decimal(v),) for v in vals], "x decimal(38,9)")

@@ -7,7 +7,7 @@ from base64 import b64encode
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from comparing import sf_dir
 from roadlake.functions import casts as K
 from roadlake.operators import linking as L
 from roadlake.operators import messages as M

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from comparing import sf_dir
 from roadlake.operators import aggregates as A
 from roadlake.operators import breakdown as B
 from roadlake.operators import reports as R

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sf_dir
+from comparing import sf_dir
 from roadlake.plans import history, landing
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sf_dir
+from comparing import rows_of, sf_dir
 from roadlake.operators import breakdown as B
 from roadlake.operators import curate as U
 from roadlake.operators import messages as M
