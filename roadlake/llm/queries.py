@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontamination, language, licenses, line_dedup, near_duplicates, near_vectors, packing, quality, samples, toxicity
+from roadlake.llm import (
+    decontamination,
+    exact_copies,
+    language,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    near_vectors,
+    packing,
+    quality,
+    resampling,
+    samples,
+    toxicity,
+    vector_codes,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,3 +134,24 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document or line already has, word for word or nearly."""
     kept = line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of 5 of 100 documents whose words look like those of the benchmark, with every document's weight."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts; the one with the largest id stays."""
+    found = exact_copies.exact_copies(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def coded_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-part code for every embedding, its error, and that of all embeddings of its label."""
+    codes, books = vector_codes.encode_vectors(_table(spark, data_dir, "embeddings"))
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum(F.col("error").cast("decimal(38,0)")).cast("bigint").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    )

@@ -11,7 +11,7 @@ def documents(spark):
 
     def build(rows):
         pairs = [r if isinstance(r, tuple) else (i, r) for i, r in enumerate(rows)]
-        full = [(i, text, f"s{i % 3}" if i % 5 else None, 1.0, "x") for i, text in pairs]
+        full = [(i, text, f"s{i % 3}" if i and i % 5 else None, 1.0, "x") for i, text in pairs]
         return spark.createDataFrame(full, "doc_id bigint, text string, source string, score double, ids string")
 
     return build
