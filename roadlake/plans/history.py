@@ -17,6 +17,7 @@ from roadlake.operators import linking as N
 from roadlake.operators import models as Q
 from roadlake.operators import reports as R
 from roadlake.operators import sketches as K
+from roadlake.operators import timelines as T
 from roadlake.schema import FIELD_NAMES, HISTORY_TABLE
 from roadlake.session import configure, shared_dir
 from roadlake.sources.tables import read_table
@@ -269,3 +270,11 @@ def incident_components(spark: SparkSession, data_dir: str) -> DataFrame:
     df = history(spark, data_dir)
     shared_dir(spark)
     return N.incident_components(df)
+
+
+def peak_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.peak_open_incidents(history(spark, data_dir))
+
+
+def fill_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.fill_missing_weather(history(spark, data_dir))

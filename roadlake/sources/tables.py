@@ -6,6 +6,7 @@ the same jobs run against any file-based table format on the classpath.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return table_scan(spark, table_path(base, name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder or file at ``path``, as Spark's readers see it."""
+    try:
+        spark.read.schema("any string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def table_write(
     df: DataFrame,
     path: str,

@@ -170,3 +170,17 @@ def test_plain_decimal_text(spark):
     df = spark.createDataFrame([(None if v is None else Decimal(v),) for v in vals], "x decimal(38,9)")
     got = [r[0] for r in df.select(K.plain_decimal(F.col("x"))).collect()]
     assert got == ["29.92", "0", "-0.000000001", "0.0000005", "0.000001", "-12.5", "100", None]
+
+
+def test_backfill_preview_lists_what_the_backfill_changes(spark):
+    from roadlake.operators import breakdown as B
+    from roadlake.plans import jobs
+
+    data, days = sf_dir("sf0.001"), ("2024-01-02", "2024-01-05")
+    preview = jobs.backfill_preview(spark, data, *days)
+    keys = ["breakdown", "label", "Date", "County", "State", "Country"]
+    before = B.weather_breakdown(spark.read.parquet(f"{data}/accident_history.parquet"))
+    after = B.weather_breakdown(jobs.curated_backfill(spark, data, *days))
+    old, new = ({tuple(r)[:-1]: r["count"] for r in side.select(*keys, "count").collect()} for side in (before, after))
+    expected = {(*k, old.get(k, 0), new.get(k, 0), new.get(k, 0) - old.get(k, 0)) for k in {*old, *new} if old.get(k, 0) != new.get(k, 0)}
+    assert {tuple(r) for r in preview.collect()} == expected and expected
