@@ -2,11 +2,12 @@
 
 A seed is a hash of five words picked by a fixed mask, which ignores the words between them. So
 a passage still shares seeds with its source after single words were replaced. Every word
-position of a text is hashed under every mask and joined with the benchmark's seeds; around each
-hit the two texts are laid side by side, and the passage counts if enough words agree.
+position of a text is hashed under every mask and joined with the benchmark's seeds. A hit says how
+the two texts lie side by side. Then every stretch of the item is compared with the words beside it,
+and it is a passage if enough of them agree.
 
-All of it is column expressions. The benchmark side is broadcast in blocks of bounded size, so
-texts are neither shuffled nor copied per position.
+All of it is column expressions. Seeds of the benchmark are broadcast while they are few, so that texts are
+neither shuffled nor copied per position. A large benchmark is joined by its seeds.
 """
 
 from __future__ import annotations
@@ -16,12 +17,11 @@ from pyspark.sql import functions as F
 
 # Picked word positions. Any 3 replaced words among 15, or 4 among 20, leave a seed of one of them whole.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 7), (0, 1, 5, 6, 8), (0, 1, 3, 5, 8))
-# Words laid side by side around a hit.
+# Words of a passage.
 REGION = 20
 LEAST_WORDS = 8
-_BEFORE = 6
-# Words of the benchmark items that are broadcast at once.
-BLOCK_WORDS = 200_000
+# Words of all benchmark items up to which their seeds are broadcast, some 30 bytes for each word and mask.
+BROADCAST_WORDS = 500_000
 
 
 def word_hashes(text: str | Column) -> Column:
@@ -49,37 +49,38 @@ def find_passages(
     """(id, item id, first_word, matched_words, matched_share) for each text and item that share a passage.
 
     A passage is ``REGION`` words of an item, or all words of a shorter one, of which at least
-    ``share`` stand in the text at the same distances. ``first_word`` is where the best passage
-    begins, less than 0 if its first words are cut off. Items of fewer than ``LEAST_WORDS`` words say nothing about a text and are left out.
-    Null texts have no words, rows that repeat an id count as one text, and other columns are ignored.
+    ``share`` stand in the text at the same distances. ``first_word`` is where the passage with the most such words, or else
+    the first of these, begins; less than 0 if its first words are cut off. Items of fewer than ``LEAST_WORDS`` words say
+    nothing about a text and are left out. Null texts have no words, rows that repeat an id count as one text, and other
+    columns are ignored.
     """
     items = benchmark.select(F.col(item_column).alias("item"), word_hashes("text").alias("item_words")).where(F.size("item_words") >= LEAST_WORDS)
-    blocks = 1 + (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) // BLOCK_WORDS
     texts = docs.select(F.col(id_column).alias("id"), word_hashes("text").alias("words"))
-    found = None
-    for block in range(blocks):
-        own = _placed_seeds(items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block), "item_words")
-        # The region begins a few words before the hit, within the item.
-        size = F.least(F.lit(REGION), F.size("item_words"))
-        first = F.greatest(F.lit(0), F.least(F.col("place") - _BEFORE, F.size("item_words") - size))
-        seeds = own.select("seed", "item", (F.col("place") - first).alias("back"), F.slice("item_words", first + 1, size).alias("passage"))
-        hits = _placed_seeds(texts, "words").join(F.broadcast(seeds), "seed")
-        start = F.col("place") - F.col("back")
-        beside = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("passage"))
-        # Several seeds hit one passage; distinct() also keeps whole texts out of the rows compared below.
-        hits = hits.select("id", "item", start.alias("start"), "passage", beside.alias("beside")).distinct()
-        found = hits if found is None else found.unionByName(hits)
-    # If the passage begins before the text does, ``beside`` lacks its first words.
-    agrees = F.zip_with("passage", F.sequence(F.lit(0), F.size("passage") - 1), lambda w, i: w == F.get("beside", i + F.least("start", F.lit(0))))
-    compared = found.select("id", "item", "start", F.size("passage").alias("size"), F.size(F.filter(agrees, lambda same: same)).alias("matched"))
-    # Most words first, then the earliest place, as one number.
-    rank = F.col("matched").cast("long") * (1 << 32) - F.col("start")
-    matched = F.floor((F.col("rank") + (1 << 31)) / (1 << 32))
-    best = compared.groupBy("id", "item", "size").agg(F.max(rank).alias("rank")).where(matched >= F.ceil(F.col("size") * share))
-    return best.select(
+    seeds = _placed_seeds(items, "item_words").select("seed", "item", F.col("place").alias("item_place"), F.size("item_words").alias("size"))
+    # ``shift`` is the place in the text that the item's first word lies beside.
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    beside = F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.col("size")).alias("beside")
+    if (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= BROADCAST_WORDS:
+        hits = _placed_seeds(texts, "words").join(F.broadcast(seeds), "seed").select("id", "item", "size", "words", shift)
+    else:
+        hits = _placed_seeds(texts, "words").select("id", "place", "seed").join(seeds, "seed").select("id", "item", "size", shift).distinct().join(texts, "id")
+    # Several seeds hit one passage; distinct() also keeps whole texts out of the rows compared below.
+    hits = hits.select("id", "item", "shift", beside).distinct().join(items, "item")
+    # If the item begins before the text does, ``beside`` lacks its first words.
+    same = F.transform("item_words", lambda w, i: F.coalesce(w == F.get("beside", i + F.least("shift", F.lit(0))), F.lit(False)).cast("int"))
+    compared = hits.select("id", "item", "shift", same.alias("same"))
+    length = F.least(F.lit(REGION), F.size("same"))
+    stretch = lambda first: F.struct(
+        F.aggregate(F.slice("same", first + 1, length), F.lit(0), lambda total, one: total + one).alias("matched"),
+        (-first - F.col("shift")).alias("back"),
+        length.alias("length"),
+    )
+    best = F.array_max(F.transform(F.sequence(F.lit(0), F.size("same") - length), stretch))
+    passages = compared.select("id", "item", best.alias("best")).groupBy("id", "item").agg(F.max("best").alias("best"))
+    return passages.where(F.col("best.matched") >= F.ceil(F.col("best.length") * share)).select(
         F.col("id").alias(id_column),
         F.col("item").alias(item_column),
-        (matched * (1 << 32) - F.col("rank")).alias("first_word"),
-        matched.alias("matched_words"),
-        (matched / F.col("size")).alias("matched_share"),
+        (-F.col("best.back")).cast("long").alias("first_word"),
+        F.col("best.matched").cast("long").alias("matched_words"),
+        (F.col("best.matched") / F.col("best.length")).alias("matched_share"),
     )

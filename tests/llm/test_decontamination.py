@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+from roadlake.llm import decontamination
 from roadlake.llm.decontamination import MASKS, find_passages
 
 
@@ -40,3 +41,25 @@ def test_finds_altered_passages_only(spark, documents):
     assert found[4, 1] == 0 and found[5, 2] == 400
     assert find_passages(documents(texts), benchmark.limit(0)).collect() == []
     assert find_passages(documents([]), benchmark).collect() == []
+
+
+def test_every_altered_passage_is_found(spark, documents, monkeypatch):
+    """Passages of exactly 20 words, anywhere in an item, with up to 4 words replaced, at the edges of a text too."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    items = [[word() for _ in range(rng.choice((20, 45, 70)))] for _ in range(60)]
+    texts = []
+    for i, item in enumerate(items * 5):
+        first = rng.randrange(len(item) - 19)
+        passage = item[first : first + 20]
+        for place in rng.sample(range(20), i % 6):  # the sixth has one replaced word too many
+            passage[place] = word()
+        before, after = ([word() for _ in range(rng.choice((0, 30)))] for _ in range(2))
+        texts.append(" ".join(before + passage + after))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    expected = {(i, i % 60) for i in range(300) if i % 6 < 5}
+    for limit in (500_000, 0):  # seeds broadcast, and joined
+        monkeypatch.setattr(decontamination, "BROADCAST_WORDS", limit)
+        found = decontamination.find_passages(documents(texts), benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == expected
+        assert all(r.matched_words >= 16 for r in found)
