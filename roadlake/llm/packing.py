@@ -21,20 +21,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.llm.tokens import encode_texts
+from roadlake.llm.tokens import REMEMBERED, encode_texts
 from roadlake.llm.words import text_slices
 from roadlake.session import run_dir
 
 SEQUENCE_TOKENS = 4096
 PARTITION_TOKENS = 2_000_000
 LEAST_PIECE = 512
-# Texts that are encoded together, so that their common words are looked up once.
-SLICE_CHARACTERS = 6_000_000
+# Characters of text for each word remembered that are encoded together, so that their common words are looked up once.
+SLICE_CHARACTERS = 6
 BROADCAST_ROWS = 200_000
 _REST = "\0rest"
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id") -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", remembered: int = REMEMBERED) -> DataFrame:
     """Ids of every document, followed by ``end_id``, with its place in this task's run of its source.
 
     Columns: id, source, chunk (the task), before (ids of the same source earlier in the chunk),
@@ -46,8 +46,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc
         chunk, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
             texts = batch["text"].tolist()
-            for a, b in text_slices(texts, SLICE_CHARACTERS):
-                ids = [x + end for x in encode_texts(texts[a:b], tokenizer)]
+            for a, b in text_slices(texts, SLICE_CHARACTERS * remembered):
+                ids = [x + end for x in encode_texts(texts[a:b], tokenizer, remembered)]
                 part, before = batch[a:b], []
                 for source, x in zip(part["source"], ids, strict=True):
                     before.append(seen.get(source, 0))
@@ -115,6 +115,7 @@ def pack_documents(
     partition_tokens: int = PARTITION_TOKENS,
     least: int = LEAST_PIECE,
     id_column: str = "doc_id",
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Pieces of documents laid into sequences of at most ``length`` tokens.
 
@@ -122,10 +123,11 @@ def pack_documents(
     the sequence) and ids (little-endian unsigned 32-bit). Every token lies in one piece. Only the
     last sequence of a packing partition is short. Documents with equal ids are packed each on its
     own, an empty table gives no rows, and columns other than id, source and text are ignored.
+    Fewer words ``remembered`` take less memory and more time; the result is the same.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "token-ids")
-    tokenize(docs, tokenizer, end_id, id_column).write.option("compression", "zstd").parquet(folder)
+    tokenize(docs, tokenizer, end_id, id_column, remembered).write.option("compression", "zstd").parquet(folder)
     ids = spark.read.parquet(folder)
     runs = ids.groupBy("chunk", "source").agg(F.sum("size").alias("tokens"))
     sources = runs.groupBy("source").agg(F.sum("tokens").alias("tokens"))

@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 # Characters that end a word's letters without joining them to what follows.
 _TAIL = ".,;:!?|$%&*#()-\""
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_REMEMBERED = 1_000_000
+# Words that a worker remembers, at some 250 bytes each.
+REMEMBERED = 1_000_000
 
 
 class _WordIds(dict):
@@ -45,10 +46,10 @@ class _WordIds(dict):
                     first = past
             self.letters.update(zip(group, parts if len(parts) == len(group) and first == len(ids) else self._encode(group), strict=True))
 
-    def learn(self, words: set[str]) -> None:
-        """Make sure that all ``words`` are here."""
+    def learn(self, words: set[str], remembered: int) -> None:
+        """Make sure that all ``words`` are here; the others are forgotten once there are more than ``remembered``."""
         new = words.difference(self)
-        if len(self) + len(new) > _REMEMBERED:
+        if len(self) + len(new) > remembered:
             self.clear()
             self.letters.clear()
             new = words
@@ -82,7 +83,7 @@ def _loaded(path: str) -> tuple[Tokenizer, _WordIds | None]:
     return tokenizer, _WordIds(tokenizer) if tokenizer.model.end_of_word_suffix else None
 
 
-def encode_texts(texts: Sequence[str | None], path: str) -> list[bytes]:
+def encode_texts(texts: Sequence[str | None], path: str, remembered: int = REMEMBERED) -> list[bytes]:
     """The ids of each whole text as little-endian unsigned 32-bit numbers; none for null.
 
     ``path`` is a tokenizer file. One whose model marks word ends must drop white space.
@@ -91,5 +92,5 @@ def encode_texts(texts: Sequence[str | None], path: str) -> list[bytes]:
     if known is None:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
     split = [_words(t) if t else [] for t in texts]
-    known.learn(set().union(*split))
+    known.learn(set().union(*split), remembered)
     return [b"".join(map(known.__getitem__, words)) for words in split]
