@@ -86,17 +86,16 @@ def fit_quality(ratings: Sequence[tuple[str, int]], grades: int, steps: int = 20
     if not ratings:
         return QualityModel(weights.astype(np.float32), thresholds)
     texts, y = [t for t, _ in ratings], np.array([g for _, g in ratings])
-    parts = [_features(texts[a:b]) for a, b in text_slices(texts)]
-    features = np.concatenate([f for f, _ in parts])
-    sizes = np.concatenate([np.diff(o) for _, o in parts])
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    scale = 1 / np.maximum(sizes, 1)
-    # Each text once as (feature, share of its words), which is shorter than its words.
-    owner = np.repeat(np.arange(len(texts), dtype=np.int64), sizes * _KINDS)
-    keys, counts = np.unique(owner * BUCKETS + features.ravel(), return_counts=True)
-    owner, feature = keys // BUCKETS, keys % BUCKETS
-    share = counts * scale[owner]
-    del features, offsets, parts
+    # Each text as (feature, share of its words), slice by slice, which is shorter than its words.
+    parts = []
+    for a, b in text_slices(texts):
+        features, offsets = _features(texts[a:b])
+        sizes = np.diff(offsets)
+        keys, counts = np.unique(np.repeat(np.arange(b - a), sizes * _KINDS) * BUCKETS + features.ravel(), return_counts=True)
+        own = keys // BUCKETS
+        parts.append((own + a, keys % BUCKETS, counts * (1 / np.maximum(sizes, 1))[own]))
+    owner, feature, share = (np.concatenate(columns) for columns in zip(*parts, strict=True))
+    del parts
     raw = np.concatenate([[-1.0], np.zeros(grades - 2)])  # first threshold, then logs of the distances
     state = [np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros(grades - 1), np.zeros(grades - 1)]
     for step in range(1, steps + 1):
