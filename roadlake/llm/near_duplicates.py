@@ -132,8 +132,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_colum
 
     Two texts are linked if their shingle sets share at least ``percent`` of 100 of their union.
     ``component_id`` is the smallest id that links reach, and the row with that id is ``kept``.
-    Texts without words are linked with nothing. Rows that repeat an id are judged by their own
-    texts. Ids are integers.
+    Texts without words are linked with nothing. Ids are integers that name one text each: rows may
+    repeat, but links of different texts under one id can be missed.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "sketches")
