@@ -365,3 +365,28 @@ def county_anomaly_days(df: DataFrame, days: int = 28, sigmas: float = 3.0, min_
         (F.col("incidents") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_std"))
         & (F.col("incidents") >= min_incidents),
     )
+
+
+def road_feature_sets(df: DataFrame) -> DataFrame:
+    """Every set of road features that occur together: incidents, severe ones, and lift over chance.
+
+    A row counts in all subsets of its features. Rows are counted per combination of flags first, so subsets are
+    listed for at most 8,192 combinations, however many rows there are. ``lift`` compares the share of
+    incidents with the whole set with the product of its features' own shares.
+    """
+    present = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(place)) for place, flag in enumerate(FLAGS)]))
+    combinations = df.groupBy(present.alias("present")).agg(_count().alias("incidents"), F.count(F.when(C.is_three_or_four(), 1)).alias("severe"))
+    # Each feature doubles the list of subsets: those without it, and the same with it.
+    no_features = F.array(F.array().cast("array<int>"))
+    subsets = F.reduce("present", no_features, lambda sets, place: F.concat(sets, F.transform(sets, lambda s: F.array_append(s, place))))
+    counted = combinations.select(F.explode(subsets).alias("set"), "incidents", "severe").groupBy("set").agg(
+        F.sum("incidents").alias("incidents"), F.sum("severe").alias("severe")
+    )
+    # The empty set counts all rows, sets of one each feature.
+    small = F.map_from_entries(F.collect_list(F.when(F.size("set") <= 1, F.struct(F.coalesce(F.get("set", F.lit(0)), F.lit(-1)), "incidents"))))
+    counted = counted.withColumn("rows_with", counted.select(small).scalar())
+    share = lambda n: n / F.col("rows_with")[-1]
+    expected = F.reduce("set", F.lit(1.0), lambda product, place: product * share(F.col("rows_with")[place]))
+    names = F.array(*[F.lit(flag) for flag in FLAGS])
+    features = F.array_join(F.transform("set", lambda place: F.get(names, place)), "+")
+    return counted.where(F.size("set") > 0).select(features.alias("features"), "incidents", "severe", (share(F.col("incidents")) / expected).alias("lift"))

@@ -13,6 +13,7 @@ from roadlake.functions import columns as C
 from roadlake.functions import scales as S
 from roadlake.operators import aggregates as A
 from roadlake.operators import breakdown as B
+from roadlake.operators import checks as H
 from roadlake.operators import linking as N
 from roadlake.operators import models as Q
 from roadlake.operators import reports as R
@@ -278,3 +279,15 @@ def peak_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.fill_missing_weather(history(spark, data_dir))
+
+
+def daylight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.daylight_check(history(spark, data_dir))
+
+
+def reporting_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.reporting_level_shifts(history(spark, data_dir))
+
+
+def road_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.road_feature_sets(history(spark, data_dir))
