@@ -18,6 +18,7 @@ from roadlake.operators import linking as N
 from roadlake.operators import models as Q
 from roadlake.operators import reports as R
 from roadlake.operators import sketches as K
+from roadlake.operators import stretches as E
 from roadlake.operators import timelines as T
 from roadlake.schema import FIELD_NAMES, HISTORY_TABLE
 from roadlake.session import configure, shared_dir
@@ -291,3 +292,7 @@ def reporting_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.road_feature_sets(history(spark, data_dir))
+
+
+def repeat_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.repeat_stretches(history(spark, data_dir))
