@@ -1,23 +1,19 @@
 """Versions of the weather breakdown, one per landing day, kept while records stream in.
 
-A message lands when its first delivery does. Deliveries may arrive in any order, so the state of a message
-is its earliest delivery so far. When an earlier one turns up, the old one is taken back: changes carry a
-sign, and their sums do not depend on the order of arrival.
+A message lands when its first delivery does. Each micro-batch stores the earliest delivery of its messages, and
+publishing reduces these to the earliest of all. That does not depend on the order of arrival, so the stream
+itself needs no state.
 
-Only sums of changes per figure and landing day are stored. The version of a day is the sum of all
-changes up to it, so that old versions cost no copies of the table.
+The version of a day counts the messages that had landed by then, so that old versions cost no copies of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from roadlake.operators import breakdown as B
 from roadlake.operators import curate as U
@@ -27,73 +23,53 @@ from roadlake.streaming import pipelines as P
 FIGURE = ["breakdown", "label", *GRAIN]
 # What the breakdown needs of a record.
 _FACTS = ["Start_Time", "County", "State", "Country", "Humidity_percent", "Precipitation_in", "Temperature_F", "Weather_Condition", "Wind_Speed_mph"]
-_CHANGE = "landed bigint, facts string, step int"
-_PUBLISHED = "breakdown string, label string, Date date, County string, State string, Country string, landed date, change bigint, _batch bigint"
+_FIELDS = ", ".join(f"{name}: {CURATED_SCHEMA[name].dataType.simpleString()}" for name in _FACTS)
+_PUBLISHED = f"message_id string, landing struct<unknown: boolean, landed: timestamp, facts: struct<{_FIELDS}>>, _batch bigint"
 
 
-def _earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps a message's earliest delivery; gives it with step 1, and with step -1 the one it replaces."""
-    known = state.get if state.exists else None
-    seen = [known] if known else []
-    for batch in batches:
-        seen.extend(zip(batch["landed"].tolist(), batch["facts"].tolist()))
-    first = min(seen, key=lambda delivery: delivery[0])
-    if known is None or first[0] < known[0]:
-        state.update(first)
-        steps = [(*first, 1)] if known is None else [(*first, 1), (*known, -1)]
-        yield pd.DataFrame(steps, columns=["landed", "facts", "step"])
-
-
-def first_landings(raw: DataFrame) -> DataFrame:
-    """Signed changes from a stream of raw rows: ``landed`` (microseconds), ``facts`` (null if the record cannot be loaded), ``step``."""
+def deliveries(raw: DataFrame) -> DataFrame:
+    """``message_id`` and ``landing`` of raw rows: when each came, unknown times last, and its facts, null if it cannot be loaded."""
     typed = U.curate_records(raw, keep=["message_id", "ingest_time"])
-    facts = F.when(U.is_loadable(), F.to_json(F.struct(*_FACTS)))
-    rows = typed.select("message_id", F.unix_micros("ingest_time").alias("landed"), facts.alias("facts"))
-    return rows.groupBy("message_id").applyInPandasWithState(_earliest, _CHANGE, "landed bigint, facts string", "update", GroupStateTimeout.NoTimeout)
+    facts = F.when(U.is_loadable(), F.struct(*_FACTS))
+    time = F.col("ingest_time")
+    return typed.select("message_id", F.struct(time.isNull().alias("unknown"), time.alias("landed"), facts.alias("facts")).alias("landing"))
 
 
-def _figure_changes(changes: DataFrame) -> DataFrame:
-    """Sums of changes per figure and landing day."""
-    fields = StructType([CURATED_SCHEMA[name] for name in _FACTS])
-    records = changes.where("facts is not null").select(
-        F.from_json("facts", fields).alias("r"), F.to_date(F.timestamp_micros("landed")).alias("landed"), "step"
-    )
-    pairs = B.breakdown_pairs(records.select("r.*", "landed", "step"), keep=["landed", "step"])
-    return pairs.groupBy(*FIGURE, "landed").agg(F.sum("step").alias("change")).where("change != 0")
+def _earliest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("message_id").agg(F.min("landing").alias("landing"), F.max("_batch").alias("_batch"))
 
 
-def _summed(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*FIGURE, "landed").agg(F.sum("change").alias("change"), F.max("_batch").alias("_batch"))
+def publish(spark: SparkSession, out: str) -> None:
+    """Make all that has come so far visible to readers, in one step."""
+    P.fold_changes(spark, out, _earliest)
 
 
-def publish(spark: SparkSession, out: str) -> None:
-    """Make all changes so far visible to readers, in one step."""
-    P.fold_changes(spark, out, _summed)
+def _newest_day(landings: DataFrame) -> dt.date | None:
+    return landings.where("landing.facts is not null").agg(F.max(F.to_date("landing.landed"))).first()[0]
 
 
-def publishing_sink(changes: DataFrame, out: str) -> StreamingQuery:
-    """Store changes under ``out`` and publish whenever the first records of a new landing day have come.
+def publishing_sink(landings: DataFrame, out: str) -> StreamingQuery:
+    """Store a stream of ``deliveries`` under ``out`` and publish whenever the first records of a new landing day have come.
 
     What is published then holds all that arrived of the days before. A micro-batch that is repeated after a
-    stop replaces its own changes, or finds them published already.
+    stop replaces its own rows, or finds them published already.
     """
-    spark = changes.sparkSession
+    spark = landings.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= P.folded_up_to(spark, out):
             return
         path = f"{out}/changes/_batch={batch_id}"
-        _figure_changes(batch).write.mode("overwrite").parquet(path)
-        newest, published = (changes.agg(F.max("landed")).first()[0] for changes in (spark.read.parquet(path), published_changes(spark, out)))
+        batch.groupBy("message_id").agg(F.min("landing").alias("landing")).write.mode("overwrite").parquet(path)
+        newest, published = _newest_day(spark.read.parquet(path)), _newest_day(published_landings(spark, out))
         if newest is not None and (published is None or newest > published):
             publish(spark, out)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
-    return writer.trigger(availableNow=True).start()
+    return landings.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
 
 
-def published_changes(spark: SparkSession, out: str) -> DataFrame:
-    """Changes per figure and landing day, as last published; none before that."""
+def published_landings(spark: SparkSession, out: str) -> DataFrame:
+    """The first landing of each message, as last published; none before that."""
     up_to = P.folded_up_to(spark, out)
     return spark.createDataFrame([], _PUBLISHED) if up_to < 0 else spark.read.parquet(f"{out}/snapshots/up_to={up_to}")
 
@@ -104,7 +80,8 @@ def published_versions(spark: SparkSession, out: str) -> DataFrame:
     ``valid_to`` is null for counts that still hold.
     """
     days = Window.partitionBy(*FIGURE).orderBy("landed")
-    changes = published_changes(spark, out).where("change != 0")
+    records = published_landings(spark, out).where("landing.facts is not null").select("landing.facts.*", F.to_date("landing.landed").alias("landed"))
+    changes = B.breakdown_pairs(records, keep=["landed"]).groupBy(*FIGURE, "landed").agg(F.count(F.lit(1)).alias("change"))
     return changes.select(*FIGURE, F.sum("change").over(days).alias("count"), F.col("landed").alias("valid_from"), F.lead("landed").over(days).alias("valid_to"))
 
 
