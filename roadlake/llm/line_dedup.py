@@ -1,18 +1,18 @@
 """Removal of lines that repeat, word for word or nearly, anywhere in the corpus.
 
-1. Lines are reduced to codes of their words. Copies become one line from the start.
-2. A line is listed under blocks: runs of three words, the first of each of several random orders. Two alike lines
-   have runs in common, and so some of these. Short lines are listed under all their runs.
-3. In each list, a line is compared with its neighbours and with the first line. In a short list these are all
-   pairs; a long list of copies hangs together through them, at a cost that grows with its length only.
-4. The SimHashes of the two lines tell most pairs that met by chance. The others are verified by edit similarity over words.
-
+1. Lines are reduced to codes of their words. Copies become one line.
+2. A line is listed under runs of three words: those with the most long words, which are rarer, and of these the
+   first by hash. Two alike lines have runs in common, and so some of these. Short lines are listed under all their runs.
+3. In each list, a line is compared with the one before it and with the first. Most families of near copies hang together
+   through these pairs, at a cost that grows with the length of the list only.
+4. Where a list still holds lines of different groups, all pairs between the groups are compared, whatever its length.
+
+The SimHashes of two lines tell most pairs that met by chance. The others are verified by edit similarity over words.
 Of each connected group, the first line in order of document and place stays. All of it is column expressions.
 """
 
 from __future__ import annotations
 
-import random
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,10 +24,12 @@ from roadlake.session import run_dir
 LEAST_WORDS = 5
 # Lines of up to so many words are short.
 SHORT_WORDS = 11
-# Neighbours in a list that a line is compared with.
-NEIGHBOURS = 8
-# Random orders of runs: the first run is the one whose hash is nearest to the number, bit by bit.
-_ORDERS = [random.Random(n).getrandbits(63) for n in range(10)]
+# Runs that a longer line is listed under.
+RUNS = 6
+# Lines of a list that are compared with each other in one piece of work.
+CHUNK = 1_000
+# Copies of a line from which it is reduced to one before it is listed.
+MANY_COPIES = 1_000
 # A SimHash has 48 bits. Those of alike lines differ in 17 at most, but for about 3 in 1,000.
 SIMHASH_BITS = 17
 # Its bits are counted six at a time in numbers of 10 bits, so longer lines have none.
@@ -36,6 +38,8 @@ _MOST_WORDS = (1 << _WIDTH) - 1
 # Word codes are code points below those of surrogates, less this, to fit 16 bits with a sign.
 _CODES = 0xD800
 _MIDDLE = _CODES // 2
+# Words of up to four letters have the codes below this.
+_SHORT_CODES = 0x2000
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -71,53 +75,94 @@ def _line_table(rows: DataFrame, least_words: int) -> DataFrame:
     """(id, place, key, codes) of each line of ``least_words`` or more words; ``codes`` has a number of 16 bits for each word."""
     lines = rows.select("id", F.posexplode(F.split("row.text", "\n")).alias("place", "line"))
     words = lines.select("id", "place", F.array_remove(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), "").alias("w")).where(F.size("w") >= least_words)
-    code = lambda w: (F.pmod(F.xxhash64(w), F.lit(_CODES)) - _MIDDLE).cast("smallint")
+    code = lambda w: (F.when(F.length(w) <= 4, F.pmod(F.xxhash64(w), F.lit(_SHORT_CODES)))
+                      .otherwise(F.pmod(F.xxhash64(w), F.lit(_CODES - _SHORT_CODES)) + _SHORT_CODES) - _MIDDLE).cast("smallint")
     return words.select("id", "place", F.xxhash64("w").alias("key"), F.transform("w", code).alias("codes"))
 
 
-def _listed(lines: DataFrame) -> DataFrame:
-    """(block, key, words, sim) of each line and each of its blocks; in lists of short lines ``sim`` is null."""
-    n = F.size("codes")
-    following = [F.slice("codes", step, n).alias(name) for step, name in enumerate("abc", 1)]
-    places = lines.select("key", n.alias("words"), F.explode(F.arrays_zip(*following)).alias("w"))
-    run = F.when(F.col("w.c").isNotNull(), F.xxhash64("w.a", "w.b", "w.c"))
-    places = places.select("key", "words", F.xxhash64("w.a").alias("word"), run.alias("run"))
-    firsts = [F.min(F.col("run").bitwiseXOR(F.lit(order))).alias(f"first_{k}") for k, order in enumerate(_ORDERS)]
-    sketches = places.groupBy("key", "words").agg(*simhash_sums(F.col("word"), F.col("words")), *firsts)
-    blocks = F.explode(F.array_distinct(F.array(*[F.col(f"first_{k}").bitwiseXOR(F.lit(order)) for k, order in enumerate(_ORDERS)])))
-    long = sketches.where(F.col("words") >= SHORT_WORDS - 1).select(blocks.alias("block"), "key", "words", simhash(F.col("words")).alias("sim"))
-    runs = places.where((F.col("words") <= SHORT_WORDS) & F.col("run").isNotNull()).select(F.col("run").alias("block"), "key", "words")
+def _runs(codes: Column) -> Column:
+    """The runs of three words that a line is listed under."""
+    n = F.size(codes)
+
+    def run(word: Column, place: Column) -> Column:
+        words = [word, F.get(codes, place + 1), F.get(codes, place + 2)]
+        short = reduce(Column.__add__, [(w < _SHORT_CODES - _MIDDLE).cast("long") for w in words])
+        return F.shiftleft(short, 61).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 3))
+
+    runs = F.array_sort(F.array_distinct(F.transform(F.slice(codes, F.lit(1), F.greatest(n - 2, F.lit(0))), run)))
     # In a line of five words, all runs hold the middle one.
-    around = [F.get("codes", F.lit(place)) for place in (0, 1, 3, 4)]
-    runs = runs.unionByName(lines.where(n == 5).select(F.xxhash64(*around).alias("block"), "key", n.alias("words"))).distinct()
-    return long.unionByName(runs.withColumn("sim", F.lit(None).cast("long")))
+    around = F.xxhash64(*[F.get(codes, F.lit(place)) for place in (0, 1, 3, 4)])
+    return F.when(n == 5, F.array_append(runs, around)).when(n <= SHORT_WORDS, runs).otherwise(F.slice(runs, 1, RUNS))
 
 
-def _met(listed: DataFrame, percent: int) -> DataFrame:
-    """(src, dst) for lines near each other in a list that, by lengths and SimHashes, may be alike."""
-    of = Window.partitionBy("block").orderBy("words", "sim", "key")
+def _few(keys: DataFrame) -> DataFrame:
+    """``keys``, which are read from a folder, sent to every executor while they are few."""
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys
+
+
+def _lists(table: DataFrame, folder: str) -> DataFrame:
+    """(block, key, words) of lines that share a run with a different line."""
+    spark = table.sparkSession
+    table.groupBy("key").count().where(F.col("count") >= MANY_COPIES).select("key").write.parquet(f"{folder}-copied")
+    copied = _few(spark.read.parquet(f"{folder}-copied"))
+    listed = lambda lines: lines.select(F.explode(_runs(F.col("codes"))).alias("block"), "key", F.size("codes").alias("words"))
+    listed = listed(table.join(copied, "key", "left_anti")).unionByName(listed(table.join(copied, "key", "left_semi")).distinct())
+    of = Window.partitionBy("block").orderBy("key")
     whole = of.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shared = listed.withColumn("lines", F.count(F.lit(1)).over(whole)).where("lines > 1").withColumn("own", F.struct("key", "words", "sim"))
-    others = [F.lag("own", step).over(of) for step in range(1, NEIGHBOURS + 1)]
-    beside = shared.select("own", F.array(*others, F.first("own").over(of)).alias("others")).select("own", F.explode("others").alias("other"))
-    own, other = F.col("own"), F.col("other")
-    lengths = 100 * (own["words"] - other["words"]) <= (100 - percent) * own["words"]  # ``own`` is the longer one
-    alike = F.coalesce(F.bit_count(own["sim"].bitwiseXOR(other["sim"])) <= SIMHASH_BITS, F.lit(True))
-    pairs = beside.where((own["key"] != other["key"]) & lengths & alike)
-    return pairs.select(F.least(own["key"], other["key"]).alias("src"), F.greatest(own["key"], other["key"]).alias("dst")).distinct()
+    marked = listed.select("*", F.lag("key").over(of).alias("before"), F.first("key").over(whole).alias("low"), F.last("key").over(whole).alias("high"))
+    marked.where("low != high and (before is null or before != key)").select("block", "key", "words").write.parquet(f"{folder}-lists")
+    return spark.read.parquet(f"{folder}-lists")
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Those of (src, dst) whose lines have an edit similarity of at least ``percent`` of 100."""
-    spark = lines.sparkSession
+def _sketched(lists: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """``lists`` with the SimHash ``sim`` of each line, which is null for short ones."""
+    words = lines.where(F.size("codes") > SHORT_WORDS).select("key", F.size("codes").alias("n"), F.explode("codes").alias("word"))
+    sums = words.groupBy("key", "n").agg(*simhash_sums(F.xxhash64("word"), F.col("n")))
+    lists.join(sums.select("key", simhash(F.col("n")).alias("sim")), "key", "left").write.parquet(f"{folder}-sketched")
+    return lists.sparkSession.read.parquet(f"{folder}-sketched")
+
 
-    def with_codes(found: DataFrame, end: str, side: str) -> DataFrame:
-        return lines.select(F.col("key").alias(end), F.col("codes").alias(side)).join(found, end)
+def _may_be_alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two different lines may be alike by their lengths and SimHashes."""
+    lengths = 100 * F.abs(a["words"] - b["words"]) <= (100 - percent) * F.greatest(a["words"], b["words"])
+    return (a["key"] != b["key"]) & lengths & F.coalesce(F.bit_count(a["sim"].bitwiseXOR(b["sim"])) <= SIMHASH_BITS, F.lit(True))
 
-    # Few lines have partners, so pairs of 16 bytes go to the lines while they are few.
-    near = F.broadcast(pairs) if pairs.count() <= _BROADCAST_ROWS else pairs
-    with_codes(near, "src", "a").write.parquet(folder)
-    both = with_codes(spark.read.parquet(folder), "dst", "b")
+
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) of those pairs of lines ``a`` and ``b`` that may be alike."""
+    a, b = F.col("a"), F.col("b")
+    return met.where(_may_be_alike(a, b, percent)).select(F.least(a["key"], b["key"]).alias("src"), F.greatest(a["key"], b["key"]).alias("dst")).distinct()
+
+
+def _beside(lists: DataFrame) -> DataFrame:
+    """Each line of a list with the one before it and with the first."""
+    of = Window.partitionBy("block").orderBy("words", "sim", "key")
+    own = lists.select("block", "words", "sim", "key", F.struct("key", "words", "sim").alias("a"))
+    return own.select("a", F.array(F.lag("a").over(of), F.first("a").over(of)).alias("others")).select("a", F.explode("others").alias("b"))
+
+
+def _between_groups(lists: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+    """All pairs of lines that share a list but no group. Long lists are compared chunk by chunk, in many tasks."""
+    grouped = lists.join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
+    of = Window.partitionBy("block").orderBy("group", "key")
+    whole = of.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chunk = lambda place: F.floor((place - 1) / CHUNK).cast("int")
+    placed = grouped.select(
+        "block", "group", F.struct("key", "words", "sim").alias("line"), chunk(F.row_number().over(of)).alias("chunk"),
+        chunk(F.count(F.lit(1)).over(whole)).alias("last"), F.first("group").over(whole).alias("low"), F.last("group").over(whole).alias("high"),
+    )
+    placed.where("low != high").drop("low", "high").write.parquet(f"{folder}-mixed")
+    mixed = lists.sparkSession.read.parquet(f"{folder}-mixed")
+    # Lines are in order of their groups, so the one of the lower group is never in a later chunk.
+    lower = mixed.select("block", F.col("chunk").alias("i"), F.explode(F.sequence("chunk", "last")).alias("j"), F.col("group").alias("low"), F.col("line").alias("a"))
+    upper = mixed.select("block", F.explode(F.sequence(F.lit(0), "chunk")).alias("i"), F.col("chunk").alias("j"), F.col("group").alias("high"), F.col("line").alias("b"))
+    return lower.join(upper, ["block", "i", "j"]).where("low < high").select("a", "b")
+
+
+def _alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Those of (src, dst) whose lines have an edit similarity of at least ``percent`` of 100."""
+    side = lambda end, name: lines.select(F.col("key").alias(end), F.col("codes").alias(name))
+    both = pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
     # An edit takes away one word at most; this spares most pairs that met by chance the rest.
     edits = F.expr(f"cast(floor(greatest(size(a), size(b)) * {100 - percent} / 100) as int)")
     both = both.where((F.size(F.array_except("a", "b")) <= edits) & (F.size(F.array_except("b", "a")) <= edits))
@@ -127,10 +172,21 @@ def _alike(pairs: DataFrame, lines: DataFrame, percent: int, folder: str) -> Dat
     return texts.where("levenshtein(a, b, edits) >= 0").select("src", "dst")
 
 
-def _groups(lines: DataFrame, percent: int, folder: str) -> DataFrame:
+def _groups(table: DataFrame, percent: int, folder: str) -> DataFrame:
     """(id, component) of distinct lines, by ``key``, that are linked with others."""
-    _met(_listed(lines), percent).write.parquet(f"{folder}-met")
-    return connected_components(_alike(lines.sparkSession.read.parquet(f"{folder}-met"), lines, percent, f"{folder}-half"))
+    spark = table.sparkSession
+    lists = _lists(table, folder)
+    lists.select("key").distinct().write.parquet(f"{folder}-met")
+    met = table.select("key", "codes").join(_few(spark.read.parquet(f"{folder}-met")), "key", "left_semi")
+    met.groupBy("key").agg(F.min("codes").alias("codes")).write.parquet(f"{folder}-lines")
+    lines = spark.read.parquet(f"{folder}-lines")
+    lists = _sketched(lists, lines, folder)
+    groups = connected_components(_alike(_pairs(_beside(lists), percent), lines, percent))
+    _alike(_pairs(_between_groups(lists, groups, folder), percent), lines, percent).write.parquet(f"{folder}-links")
+    links = spark.read.parquet(f"{folder}-links")
+    if links.isEmpty():
+        return groups
+    return connected_components(links.unionByName(groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))))
 
 
 def dedup_lines(
@@ -149,8 +205,7 @@ def dedup_lines(
     rows = _distinct_rows(docs, id_column, f"{folder}-repeats")
     _line_table(rows, least_words).write.parquet(folder)
     table = spark.read.parquet(folder)
-    table.groupBy("key").agg(F.min("codes").alias("codes")).write.parquet(f"{folder}-distinct")
-    groups = _groups(spark.read.parquet(f"{folder}-distinct"), percent, folder).withColumnRenamed("id", "key")
+    groups = _groups(table, percent, folder).withColumnRenamed("id", "key")
     grouped = table.select("id", "place", "key").join(groups, "key", "left").select("id", "place", F.coalesce("component", "key").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
     repeated = grouped.join(first, "group").where(F.struct("id", "place") != F.col("first"))

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from roadlake.llm import line_dedup
 from roadlake.llm.line_dedup import dedup_lines, simhash, simhash_sums
 
 
@@ -86,6 +87,22 @@ def test_near_copies_of_short_lines_match_brute_force(documents):
     assert_like_brute_force(documents, near_copies(rng, [rng.randrange(5, 11) for _ in range(300)]), recall=0.98)
 
 
+def test_long_lists_lose_no_partner(documents, monkeypatch):
+    """Lines that share a long passage, each with one near copy that is far from it in the list."""
+    monkeypatch.setattr(line_dedup, "CHUNK", 7)
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(3))
+    passage = ["extraordinary", "circumstances", "notwithstanding", "considerations", "responsibilities", "understandings", "representatives", "characteristics"]
+    lines = []
+    for _ in range(60):
+        own = [word() for _ in range(20)]
+        near = list(own)
+        near[rng.randrange(20)] = word()
+        lines += [own + passage, near + [word() for _ in range(rng.randrange(3))] + passage]
+    kept = dedup_lines(documents([" ".join(line) for line in lines]))
+    assert {r.doc_id for r in kept.where("text = ''").collect()} == set(range(1, 120, 2))
+
+
 def test_rows_that_repeat_an_id(documents):
     one, two, three = ("alpha beta gamma delta epsilon", "red orange yellow green blue", "north east south west centre")
     docs = documents([(1, f"{one}\n{two}"), (2, one), (2, f"{three}\n{two}"), (3, three), (3, three), (4, None), (4, None)])
