@@ -89,7 +89,7 @@ def _runs(codes: Column) -> Column:
         short = reduce(Column.__add__, [(w < _SHORT_CODES - _MIDDLE).cast("long") for w in words])
         return F.shiftleft(short, 61).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 3))
 
-    runs = F.array_sort(F.array_distinct(F.transform(F.slice(codes, F.lit(1), F.greatest(n - 2, F.lit(0))), run)))
+    runs = F.sort_array(F.array_distinct(F.transform(F.slice(codes, F.lit(1), F.greatest(n - 2, F.lit(0))), run)))
     # In a line of five words, all runs hold the middle one.
     around = F.xxhash64(*[F.get(codes, F.lit(place)) for place in (0, 1, 3, 4)])
     return F.when(n == 5, F.array_append(runs, around)).when(n <= SHORT_WORDS, runs).otherwise(F.slice(runs, 1, RUNS))
