@@ -5,7 +5,9 @@
    first by hash. Two alike lines have runs in common, and so some of these. Short lines are listed under all their runs.
 3. In each list, a line is compared with the one before it and with the first. Most families of near copies hang together
    through these pairs, at a cost that grows with the length of the list only.
-4. Where a list still holds lines of different groups, all pairs between the groups are compared, whatever its length.
+4. Where a list still holds lines of different groups, all pairs between the groups are compared.
+5. A long list of this kind comes from a passage that many different lines quote. Its lines are listed anew, under runs that
+   few lines have. Only those that consist of common runs to a large part are compared in the long list itself.
 
 The SimHashes of two lines tell most pairs that met by chance. The others are verified by edit similarity over words.
 Of each connected group, the first line in order of document and place stays. All of it is column expressions.
@@ -28,6 +30,9 @@ SHORT_WORDS = 11
 RUNS = 6
 # Lines of a list that are compared with each other in one piece of work.
 CHUNK = 1_000
+# Lines of a list from which its run is common, and runs that a line with a common one is listed under anew.
+COMMON = 32
+MORE_RUNS = 12
 # Copies of a line from which it is reduced to one before it is listed.
 MANY_COPIES = 1_000
 # A SimHash has 48 bits. Those of alike lines differ in 17 at most, but for about 3 in 1,000.
@@ -41,6 +46,8 @@ _MIDDLE = _CODES // 2
 # Words of up to four letters have the codes below this.
 _SHORT_CODES = 0x2000
 _BROADCAST_ROWS = 1_000_000
+# Rows of lines to take out are wider than keys.
+_BROADCAST_PLACES = 200_000
 
 
 def simhash_sums(word_hash: Column, words: Column) -> list[Column]:
@@ -73,23 +80,28 @@ def _distinct_rows(docs: DataFrame, id_column: str, folder: str) -> DataFrame:
 
 def _line_table(rows: DataFrame, least_words: int) -> DataFrame:
     """(id, place, key, codes) of each line of ``least_words`` or more words; ``codes`` has a number of 16 bits for each word."""
-    lines = rows.select("id", F.posexplode(F.split("row.text", "\n")).alias("place", "line"))
-    words = lines.select("id", "place", F.array_remove(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), "").alias("w")).where(F.size("w") >= least_words)
+    split = lambda line: F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+    # Spark would split all texts once more to see which of them explode to nothing, but for the outer form.
+    words = rows.select("id", F.posexplode_outer(F.transform(F.split("row.text", "\n"), split)).alias("place", "w")).where(F.size("w") >= least_words)
     code = lambda w: (F.when(F.length(w) <= 4, F.pmod(F.xxhash64(w), F.lit(_SHORT_CODES)))
                       .otherwise(F.pmod(F.xxhash64(w), F.lit(_CODES - _SHORT_CODES)) + _SHORT_CODES) - _MIDDLE).cast("smallint")
     return words.select("id", "place", F.xxhash64("w").alias("key"), F.transform("w", code).alias("codes"))
 
 
-def _runs(codes: Column) -> Column:
-    """The runs of three words that a line is listed under."""
-    n = F.size(codes)
+def _all_runs(codes: Column) -> Column:
+    """All different runs of three words of a line, those with the most long words first."""
 
     def run(word: Column, place: Column) -> Column:
         words = [word, F.get(codes, place + 1), F.get(codes, place + 2)]
         short = reduce(Column.__add__, [(w < _SHORT_CODES - _MIDDLE).cast("long") for w in words])
         return F.shiftleft(short, 61).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 3))
 
-    runs = F.sort_array(F.array_distinct(F.transform(F.slice(codes, F.lit(1), F.greatest(n - 2, F.lit(0))), run)))
+    return F.sort_array(F.array_distinct(F.transform(F.slice(codes, F.lit(1), F.greatest(F.size(codes) - 2, F.lit(0))), run)))
+
+
+def _runs(codes: Column) -> Column:
+    """The runs of three words that a line is listed under."""
+    n, runs = F.size(codes), _all_runs(codes)
     # In a line of five words, all runs hold the middle one.
     around = F.xxhash64(*[F.get(codes, F.lit(place)) for place in (0, 1, 3, 4)])
     return F.when(n == 5, F.array_append(runs, around)).when(n <= SHORT_WORDS, runs).otherwise(F.slice(runs, 1, RUNS))
@@ -105,7 +117,7 @@ def _lists(table: DataFrame, folder: str) -> DataFrame:
     spark = table.sparkSession
     table.groupBy("key").count().where(F.col("count") >= MANY_COPIES).select("key").write.parquet(f"{folder}-copied")
     copied = _few(spark.read.parquet(f"{folder}-copied"))
-    listed = lambda lines: lines.select(F.explode(_runs(F.col("codes"))).alias("block"), "key", F.size("codes").alias("words"))
+    listed = lambda lines: lines.select(F.explode_outer(_runs(F.col("codes"))).alias("block"), "key", F.size("codes").alias("words"))
     listed = listed(table.join(copied, "key", "left_anti")).unionByName(listed(table.join(copied, "key", "left_semi")).distinct())
     of = Window.partitionBy("block").orderBy("key")
     whole = of.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -141,24 +153,57 @@ def _beside(lists: DataFrame) -> DataFrame:
     return own.select("a", F.array(F.lag("a").over(of), F.first("a").over(of)).alias("others")).select("a", F.explode("others").alias("b"))
 
 
-def _between_groups(lists: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
-    """All pairs of lines that share a list but no group. Long lists are compared chunk by chunk, in many tasks."""
+def _mixed(lists: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+    """(block, group, line, place, lines) of lists that hold lines of different groups, in order of these."""
     grouped = lists.join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
     of = Window.partitionBy("block").orderBy("group", "key")
     whole = of.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chunk = lambda place: F.floor((place - 1) / CHUNK).cast("int")
     placed = grouped.select(
-        "block", "group", F.struct("key", "words", "sim").alias("line"), chunk(F.row_number().over(of)).alias("chunk"),
-        chunk(F.count(F.lit(1)).over(whole)).alias("last"), F.first("group").over(whole).alias("low"), F.last("group").over(whole).alias("high"),
+        "block", "group", F.struct("key", "words", "sim").alias("line"), F.row_number().over(of).alias("place"), F.count(F.lit(1)).over(whole).alias("lines"),
+        F.first("group").over(whole).alias("low"), F.last("group").over(whole).alias("high"),
     )
-    placed.where("low != high").drop("low", "high").write.parquet(f"{folder}-mixed")
-    mixed = lists.sparkSession.read.parquet(f"{folder}-mixed")
+    placed.where("low != high").drop("low", "high").write.parquet(folder)
+    return lists.sparkSession.read.parquet(folder)
+
+
+def _between_groups(mixed: DataFrame) -> DataFrame:
+    """All pairs of lines that share a list but no group. Long lists are compared chunk by chunk, in many tasks."""
+    chunk = lambda place: F.floor((F.col(place) - 1) / CHUNK).cast("int")
+    mixed = mixed.select("block", "group", "line", chunk("place").alias("chunk"), chunk("lines").alias("last"))
     # Lines are in order of their groups, so the one of the lower group is never in a later chunk.
     lower = mixed.select("block", F.col("chunk").alias("i"), F.explode(F.sequence("chunk", "last")).alias("j"), F.col("group").alias("low"), F.col("line").alias("a"))
     upper = mixed.select("block", F.explode(F.sequence(F.lit(0), "chunk")).alias("i"), F.col("chunk").alias("j"), F.col("group").alias("high"), F.col("line").alias("b"))
     return lower.join(upper, ["block", "i", "j"]).where("low < high").select("a", "b")
 
 
+def _listed_anew(mixed: DataFrame, groups: DataFrame, lines: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Lists in which to compare the lines of long lists, like those of ``_mixed``.
+
+    Two alike lines of a long list are both listed under the first of their other runs, now by hash alone. Those that few
+    lines have tell them from the rest of the list. An edit changes three runs at most, so a line that has no more of these
+    than the edits allowed can change may be alike by common runs alone: such lines meet in the long lists, too.
+    """
+    spark = mixed.sparkSession
+    long = mixed.where(F.col("lines") > COMMON)
+    long.select("block").distinct().write.parquet(f"{folder}-common")
+    common = _few(spark.read.parquet(f"{folder}-common"))
+    long.select("line.*").distinct().write.parquet(f"{folder}-quoting")
+    quoting = _few(spark.read.parquet(f"{folder}-quoting"))
+    runs = lines.join(quoting, "key").select("key", "words", "sim", F.explode_outer(_all_runs(F.col("codes"))).alias("block")).join(common, "block", "left_anti")
+    by_hash = F.struct(F.xxhash64("block").alias("hash"), "block")
+    first = runs.groupBy("key", "words", "sim").agg(F.sort_array(F.collect_list(by_hash)).alias("runs"))
+    anew = first.select(F.explode(F.slice("runs.block", 1, MORE_RUNS)).alias("block"), "key", "words", "sim", F.size("runs").alias("left"))
+    anew.select("*", F.count(F.lit(1)).over(Window.partitionBy("block")).alias("lines")).write.parquet(f"{folder}-runs")
+    anew = spark.read.parquet(f"{folder}-runs")
+    rare = anew["lines"] <= COMMON
+    # Of the runs left, as many are taken to be rare as among those listed.
+    told = anew.groupBy("key", "words", "left").agg(F.avg(rare.cast("int")).alias("share"))
+    told = told.where(F.col("share") * F.col("left") > 3 * F.floor(F.col("words") * (100 - percent) / 100)).select("key")
+    lists = anew.where(rare & (F.col("lines") > 1)).select("block", "key", "words", "sim")
+    lists = lists.unionByName(long.select("block", "line.*").join(told, "key", "left_anti"))
+    return _mixed(lists, groups, f"{folder}-mixed")
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Those of (src, dst) whose lines have an edit similarity of at least ``percent`` of 100."""
     side = lambda end, name: lines.select(F.col("key").alias(end), F.col("codes").alias(name))
@@ -182,7 +227,9 @@ def _groups(table: DataFrame, percent: int, folder: str) -> DataFrame:
     lines = spark.read.parquet(f"{folder}-lines")
     lists = _sketched(lists, lines, folder)
     groups = connected_components(_alike(_pairs(_beside(lists), percent), lines, percent))
-    _alike(_pairs(_between_groups(lists, groups, folder), percent), lines, percent).write.parquet(f"{folder}-links")
+    mixed = _mixed(lists, groups, f"{folder}-mixed")
+    met = _between_groups(mixed.where(F.col("lines") <= COMMON)).unionByName(_between_groups(_listed_anew(mixed, groups, lines, percent, f"{folder}-anew")))
+    _alike(_pairs(met, percent), lines, percent).write.parquet(f"{folder}-links")
     links = spark.read.parquet(f"{folder}-links")
     if links.isEmpty():
         return groups
@@ -211,7 +258,7 @@ def dedup_lines(
     repeated = grouped.join(first, "group").where(F.struct("id", "place") != F.col("first"))
     repeated.groupBy("id").agg(F.collect_set("place").alias("gone")).write.parquet(f"{folder}-gone")
     gone = spark.read.parquet(f"{folder}-gone")
-    if gone.count() <= _BROADCAST_ROWS:  # else texts are shuffled to their lists
+    if gone.count() <= _BROADCAST_PLACES:  # else texts are shuffled to their lists
         gone = F.broadcast(gone)
     rows = rows.join(gone, "id", "left")
     lines = F.split("row.text", "\n")

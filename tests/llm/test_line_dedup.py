@@ -103,6 +103,24 @@ def test_long_lists_lose_no_partner(documents, monkeypatch):
     assert {r.doc_id for r in kept.where("text = ''").collect()} == set(range(1, 120, 2))
 
 
+def test_a_quoted_passage_does_not_pair_all_lines(documents, monkeypatch):
+    """Different lines of made-up words that quote one passage, each with a near copy: few pairs are compared, and none is lost."""
+    met, pairs = [], line_dedup._pairs
+    monkeypatch.setattr(line_dedup, "_pairs", lambda found, percent: met.append(found.count()) or pairs(found, percent))
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(3))
+    passage = ["extraordinary", "circumstances", "notwithstanding", "considerations", "responsibilities", "understandings", "representatives", "characteristics"]
+    lines = []
+    for _ in range(150):
+        own = [word() for _ in range(32)]
+        near = list(own)
+        near[rng.randrange(32)] = word()
+        lines += [own + passage, near + passage]
+    kept = dedup_lines(documents([" ".join(line) for line in lines]))
+    assert {r.doc_id for r in kept.where("text = ''").collect()} == set(range(1, 300, 2))
+    assert sum(met) < 40 * len(lines)
+
+
 def test_rows_that_repeat_an_id(documents):
     one, two, three = ("alpha beta gamma delta epsilon", "red orange yellow green blue", "north east south west centre")
     docs = documents([(1, f"{one}\n{two}"), (2, one), (2, f"{three}\n{two}"), (3, three), (3, three), (4, None), (4, None)])
