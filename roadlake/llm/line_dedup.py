@@ -6,10 +6,12 @@
 3. In each list, a line is compared with the one before it and with the first. Most families of near copies hang together
    through these pairs, at a cost that grows with the length of the list only.
 4. Where a list still holds lines of different groups, all pairs between the groups are compared.
-5. A long list of this kind comes from a passage that many different lines quote. Its lines are listed anew, under runs that
-   few lines have. Only those that consist of common runs to a large part are compared in the long list itself.
+5. A long list of this kind comes from a passage that many different lines quote. Its lines are listed anew, under so many
+   of their rarest runs that edits cannot change all of them. Only those that consist of common runs to a large part are
+   compared in the long list itself. So no two alike lines of a list are missed.
 
-The SimHashes of two lines tell most pairs that met by chance. The others are verified by edit similarity over words.
+Each edit changes two bits at most of a line's 256 parity bits, which tells nearly all pairs that met by chance. The others
+are verified by edit similarity over words. SimHashes only bring alike lines of a list next to each other.
 Of each connected group, the first line in order of document and place stays. All of it is column expressions.
 """
 
@@ -30,14 +32,13 @@ SHORT_WORDS = 11
 RUNS = 6
 # Lines of a list that are compared with each other in one piece of work.
 CHUNK = 1_000
-# Lines of a list from which its run is common, and runs that a line with a common one is listed under anew.
+# A run that more lines of long lists have is common.
 COMMON = 32
-MORE_RUNS = 12
 # Copies of a line from which it is reduced to one before it is listed.
 MANY_COPIES = 1_000
-# A SimHash has 48 bits. Those of alike lines differ in 17 at most, but for about 3 in 1,000.
-SIMHASH_BITS = 17
-# Its bits are counted six at a time in numbers of 10 bits, so longer lines have none.
+# Numbers of 64 bits that hold a line's parity bits.
+PARITIES = 4
+# A SimHash has 48 bits. They are counted six at a time in numbers of 10 bits, so longer lines have none.
 _STEPS, _WIDTH, _LANES = 8, 10, sum(1 << place for place in range(0, 60, 10))
 _MOST_WORDS = (1 << _WIDTH) - 1
 # Word codes are code points below those of surrogates, less this, to fit 16 bits with a sign.
@@ -65,6 +66,18 @@ def simhash(words: Column) -> Column:
     return reduce(Column.bitwiseOR, most)
 
 
+def parity_sums(word_hash: Column) -> list[Column]:
+    """Aggregates that give each word one of 256 bits, set where an odd number of the line's words have it."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), word_hash.bitwiseAND(F.lit(63)).cast("int"))
+    number = F.pmod(F.shiftright(word_hash, 6), F.lit(PARITIES))
+    return [F.bit_xor(F.when(number == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"odd_{i}") for i in range(PARITIES)]
+
+
+def _edits(words: Column, percent: int) -> Column:
+    """Edits between two alike lines, the longer of which has so many ``words``."""
+    return F.floor(words * (100 - percent) / 100)
+
+
 def _distinct_rows(docs: DataFrame, id_column: str, folder: str) -> DataFrame:
     """(id, row) of ``docs``, once for each id and text; ``id`` holds the id and a hash of the text."""
     # Rows travel as one column, so that no name of theirs can clash with one used here.
@@ -127,90 +140,121 @@ def _lists(table: DataFrame, folder: str) -> DataFrame:
 
 
 def _sketched(lists: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """``lists`` with the SimHash ``sim`` of each line, which is null for short ones."""
-    words = lines.where(F.size("codes") > SHORT_WORDS).select("key", F.size("codes").alias("n"), F.explode("codes").alias("word"))
-    sums = words.groupBy("key", "n").agg(*simhash_sums(F.xxhash64("word"), F.col("n")))
-    lists.join(sums.select("key", simhash(F.col("n")).alias("sim")), "key", "left").write.parquet(f"{folder}-sketched")
+    """``lists`` with the SimHash ``sim`` of each line and its parity bits ``odd``."""
+    words = lines.select("key", F.size("codes").alias("n"), F.explode("codes").alias("word")).withColumn("word", F.xxhash64("word"))
+    sums = words.groupBy("key", "n").agg(*simhash_sums(F.col("word"), F.col("n")), *parity_sums(F.col("word")))
+    sketches = sums.select("key", simhash(F.col("n")).alias("sim"), F.struct(*[f"odd_{i}" for i in range(PARITIES)]).alias("odd"))
+    lists.join(sketches, "key").write.parquet(f"{folder}-sketched")
     return lists.sparkSession.read.parquet(f"{folder}-sketched")
 
 
 def _may_be_alike(a: Column, b: Column, percent: int) -> Column:
-    """Whether two different lines may be alike by their lengths and SimHashes."""
-    lengths = 100 * F.abs(a["words"] - b["words"]) <= (100 - percent) * F.greatest(a["words"], b["words"])
-    return (a["key"] != b["key"]) & lengths & F.coalesce(F.bit_count(a["sim"].bitwiseXOR(b["sim"])) <= SIMHASH_BITS, F.lit(True))
+    """Whether two different lines may be alike by their lengths and parity bits; true of all that are."""
+    edits = _edits(F.greatest(a["words"], b["words"]), percent)
+    changed = reduce(Column.__add__, [F.bit_count(a["odd"][f"odd_{i}"].bitwiseXOR(b["odd"][f"odd_{i}"])) for i in range(PARITIES)])
+    return (a["key"] != b["key"]) & (F.abs(a["words"] - b["words"]) <= edits) & (changed <= 2 * edits)
 
 
 def _pairs(met: DataFrame, percent: int) -> DataFrame:
     """(src, dst) of those pairs of lines ``a`` and ``b`` that may be alike."""
     a, b = F.col("a"), F.col("b")
-    return met.where(_may_be_alike(a, b, percent)).select(F.least(a["key"], b["key"]).alias("src"), F.greatest(a["key"], b["key"]).alias("dst")).distinct()
+    may = _may_be_alike(a, b, percent)
+    if "block" in met.columns:  # lines that share several lists count in one of them
+        may &= (F.col("block") == F.array_min(F.array_intersect(a["blocks"], b["blocks"]))) & _share_words(a["codes"], b["codes"], percent)
+    return met.where(may).select(F.least(a["key"], b["key"]).alias("src"), F.greatest(a["key"], b["key"]).alias("dst")).distinct()
 
 
 def _beside(lists: DataFrame) -> DataFrame:
     """Each line of a list with the one before it and with the first."""
     of = Window.partitionBy("block").orderBy("words", "sim", "key")
-    own = lists.select("block", "words", "sim", "key", F.struct("key", "words", "sim").alias("a"))
+    own = lists.select("block", "words", "sim", "key", F.struct("key", "words", "odd").alias("a"))
     return own.select("a", F.array(F.lag("a").over(of), F.first("a").over(of)).alias("others")).select("a", F.explode("others").alias("b"))
 
 
 def _mixed(lists: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
-    """(block, group, line, place, lines) of lists that hold lines of different groups, in order of these."""
+    """(block, group, line, place, first, last, lines) of lists that hold lines of different groups, in order of these.
+
+    ``first`` and ``last`` are the places where the line's group begins and ends.
+    """
     grouped = lists.join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
-    of = Window.partitionBy("block").orderBy("group", "key")
-    whole = of.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_group = Window.partitionBy("block").orderBy("group")
+    whole = by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = grouped.select(
-        "block", "group", F.struct("key", "words", "sim").alias("line"), F.row_number().over(of).alias("place"), F.count(F.lit(1)).over(whole).alias("lines"),
-        F.first("group").over(whole).alias("low"), F.last("group").over(whole).alias("high"),
+        "block", "group", F.struct("key", "words", "odd").alias("line"), F.row_number().over(by_group).alias("place"), F.rank().over(by_group).alias("first"),
+        F.count(F.lit(1)).over(by_group.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("last"), F.count(F.lit(1)).over(whole).alias("lines"),
     )
-    placed.where("low != high").drop("low", "high").write.parquet(folder)
+    placed.where("first > 1 or last < lines").write.parquet(folder)
     return lists.sparkSession.read.parquet(folder)
 
 
-def _between_groups(mixed: DataFrame) -> DataFrame:
-    """All pairs of lines that share a list but no group. Long lists are compared chunk by chunk, in many tasks."""
-    chunk = lambda place: F.floor((F.col(place) - 1) / CHUNK).cast("int")
-    mixed = mixed.select("block", "group", "line", chunk("place").alias("chunk"), chunk("lines").alias("last"))
-    # Lines are in order of their groups, so the one of the lower group is never in a later chunk.
-    lower = mixed.select("block", F.col("chunk").alias("i"), F.explode(F.sequence("chunk", "last")).alias("j"), F.col("group").alias("low"), F.col("line").alias("a"))
-    upper = mixed.select("block", F.explode(F.sequence(F.lit(0), "chunk")).alias("i"), F.col("chunk").alias("j"), F.col("group").alias("high"), F.col("line").alias("b"))
-    return lower.join(upper, ["block", "i", "j"]).where("low < high").select("a", "b")
+def _between_groups(mixed: DataFrame, lines: DataFrame) -> DataFrame:
+    """(block, a, b): all pairs of lines that share a list but no group. Long lists are compared chunk by chunk, in many tasks.
+
+    Each line comes with its codes and the ``blocks`` of all its lists.
+    """
+    listed = mixed.groupBy(F.col("line.key").alias("key")).agg(F.collect_set("block").alias("blocks")).join(lines, "key")
+    mixed = mixed.withColumn("key", F.col("line.key")).join(listed, "key")
+    mixed = mixed.withColumn("line", F.col("line").withField("codes", F.col("codes")).withField("blocks", F.col("blocks")))
+    chunk = lambda place: F.floor((place - 1) / CHUNK).cast("int")
+    own, group = chunk(F.col("place")), F.col("group")
+    # Lines are in order of their groups, so those of higher groups begin after the last of a line's own.
+    after = F.sequence(chunk(F.col("last") + 1), chunk(F.col("lines")))
+    before = F.sequence(F.lit(0), chunk(F.col("first") - 1))
+    lower = mixed.where("last < lines").select("block", own.alias("i"), F.explode(after).alias("j"), group.alias("low"), F.col("line").alias("a"))
+    upper = mixed.where("first > 1").select("block", F.explode(before).alias("i"), own.alias("j"), group.alias("high"), F.col("line").alias("b"))
+    return lower.join(upper, ["block", "i", "j"]).where("low < high").select("block", "a", "b")
+
+
+def _changed_runs(words: Column, percent: int) -> Column:
+    """Runs of a line of so many ``words`` that an alike line may lack.
+
+    An edit takes away three at most, and one that adds a word two. So a longer partner, which may have more edits, takes
+    away two more than one of the same length at most, unless more than a third of the words may differ.
+    """
+    return 3 * _edits(words, percent) + 2 if percent >= 67 else 3 * F.floor(words * (100 - percent) / percent)
 
 
 def _listed_anew(mixed: DataFrame, groups: DataFrame, lines: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Lists in which to compare the lines of long lists, like those of ``_mixed``.
+    """Lists in which all alike lines of long lists meet, like those of ``_mixed``.
 
-    Two alike lines of a long list are both listed under the first of their other runs, now by hash alone. Those that few
-    lines have tell them from the rest of the list. An edit changes three runs at most, so a line that has no more of these
-    than the edits allowed can change may be alike by common runs alone: such lines meet in the long lists, too.
+    Let edits change up to n runs of a line. Then two alike lines, one of which has more than n runs that are not common,
+    share one of these. The rarest that they share is among the n + 1 rarest of both, as no more than n that are rarer can
+    be missing from the other. So lines are listed under these. Two lines with fewer meet in the long lists.
     """
     spark = mixed.sparkSession
     long = mixed.where(F.col("lines") > COMMON)
-    long.select("block").distinct().write.parquet(f"{folder}-common")
-    common = _few(spark.read.parquet(f"{folder}-common"))
     long.select("line.*").distinct().write.parquet(f"{folder}-quoting")
-    quoting = _few(spark.read.parquet(f"{folder}-quoting"))
-    runs = lines.join(quoting, "key").select("key", "words", "sim", F.explode_outer(_all_runs(F.col("codes"))).alias("block")).join(common, "block", "left_anti")
-    by_hash = F.struct(F.xxhash64("block").alias("hash"), "block")
-    first = runs.groupBy("key", "words", "sim").agg(F.sort_array(F.collect_list(by_hash)).alias("runs"))
-    anew = first.select(F.explode(F.slice("runs.block", 1, MORE_RUNS)).alias("block"), "key", "words", "sim", F.size("runs").alias("left"))
-    anew.select("*", F.count(F.lit(1)).over(Window.partitionBy("block")).alias("lines")).write.parquet(f"{folder}-runs")
-    anew = spark.read.parquet(f"{folder}-runs")
-    rare = anew["lines"] <= COMMON
-    # Of the runs left, as many are taken to be rare as among those listed.
-    told = anew.groupBy("key", "words", "left").agg(F.avg(rare.cast("int")).alias("share"))
-    told = told.where(F.col("share") * F.col("left") > 3 * F.floor(F.col("words") * (100 - percent) / 100)).select("key")
-    lists = anew.where(rare & (F.col("lines") > 1)).select("block", "key", "words", "sim")
-    lists = lists.unionByName(long.select("block", "line.*").join(told, "key", "left_anti"))
-    return _mixed(lists, groups, f"{folder}-mixed")
+    quoting = spark.read.parquet(f"{folder}-quoting")
+    runs = lines.join(_few(quoting.select("key")), "key", "left_semi").select("key", F.size("codes").alias("words"), _all_runs(F.col("codes")).alias("runs"))
+    runs = runs.select("key", "words", F.size("runs").alias("all"), F.explode("runs").alias("block"))
+    # Runs that no other line has are the rarest. They are counted as what is left of all.
+    shared = runs.withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("block"))).where("lines > 1")
+    rare = F.when(F.col("lines") <= COMMON, F.struct("lines", "block"))
+    ranked = shared.groupBy("key", "words", "all").agg(F.count(F.lit(1)).alias("shared"), F.sort_array(F.collect_list(rare)).alias("rare"))
+    needed = _changed_runs(F.col("words"), percent) + 1 - (F.col("all") - F.col("shared"))
+    ranked.select("key", needed.cast("int").alias("needed"), "rare").write.parquet(f"{folder}-ranked")
+    ranked = spark.read.parquet(f"{folder}-ranked")
+    anew = ranked.where("needed > 0").select("key", F.explode(F.slice("rare.block", F.lit(1), F.col("needed"))).alias("block")).join(quoting, "key")
+    # Hashed once more, these lists differ from those that lines were listed in at first.
+    anew = anew.withColumn("block", F.xxhash64("block"))
+    told = ranked.where(F.size("rare") >= F.col("needed")).select("key")
+    again = anew.select("block", "key", "words", "odd").unionByName(long.select("block", "line.*").join(told, "key", "left_anti"))
+    return _mixed(again, groups, f"{folder}-mixed")
+
+
+def _share_words(a: Column, b: Column, percent: int) -> Column:
+    """Whether lines of codes ``a`` and ``b`` lack no more of each other's words than edits can take away; an edit takes away one at most."""
+    edits = _edits(F.greatest(F.size(a), F.size(b)), percent)
+    return (F.size(F.array_except(a, b)) <= edits) & (F.size(F.array_except(b, a)) <= edits)
 
 
 def _alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Those of (src, dst) whose lines have an edit similarity of at least ``percent`` of 100."""
     side = lambda end, name: lines.select(F.col("key").alias(end), F.col("codes").alias(name))
     both = pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
-    # An edit takes away one word at most; this spares most pairs that met by chance the rest.
-    edits = F.expr(f"cast(floor(greatest(size(a), size(b)) * {100 - percent} / 100) as int)")
-    both = both.where((F.size(F.array_except("a", "b")) <= edits) & (F.size(F.array_except("b", "a")) <= edits))
+    # This spares most pairs that met by chance the rest.
+    both = both.where(_share_words(F.col("a"), F.col("b"), percent))
+    edits = _edits(F.greatest(F.size("a"), F.size("b")), percent).cast("int")
     # One character for each word.
     text = lambda side: F.decode(F.unhex(F.array_join(F.transform(side, lambda c: F.lpad(F.hex(c.cast("int") + _MIDDLE), 4, "0")), "")), "UTF-16BE")
     texts = both.select("src", "dst", text("a").alias("a"), text("b").alias("b"), edits.alias("edits"))
@@ -228,7 +272,8 @@ def _groups(table: DataFrame, percent: int, folder: str) -> DataFrame:
     lists = _sketched(lists, lines, folder)
     groups = connected_components(_alike(_pairs(_beside(lists), percent), lines, percent))
     mixed = _mixed(lists, groups, f"{folder}-mixed")
-    met = _between_groups(mixed.where(F.col("lines") <= COMMON)).unionByName(_between_groups(_listed_anew(mixed, groups, lines, percent, f"{folder}-anew")))
+    anew = _listed_anew(mixed, groups, lines, percent, f"{folder}-anew")
+    met = _between_groups(mixed.where(F.col("lines") <= COMMON).unionByName(anew), lines)
     _alike(_pairs(met, percent), lines, percent).write.parquet(f"{folder}-links")
     links = spark.read.parquet(f"{folder}-links")
     if links.isEmpty():

@@ -121,6 +121,22 @@ def test_a_quoted_passage_does_not_pair_all_lines(documents, monkeypatch):
     assert sum(met) < 40 * len(lines)
 
 
+def test_alike_lines_that_quote_a_passage_meet_by_their_last_common_run(documents):
+    """Made-up lines that quote one passage. Each has a copy with as many edits as 80 percent allow, spread so that few runs are left."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(3))
+    passage = ["extraordinary", "circumstances", "notwithstanding", "considerations", "responsibilities", "understandings", "representatives", "characteristics"]
+    lines = []
+    for _ in range(300):
+        own = [word() for _ in range(52)]
+        near = list(own)
+        for place in range(2, 50, 4):
+            near[place] = word()
+        lines += [own + passage, near + passage]
+    kept = dedup_lines(documents([" ".join(line) for line in lines]))
+    assert {r.doc_id for r in kept.where("text = ''").collect()} == set(range(1, 600, 2))
+
+
 def test_rows_that_repeat_an_id(documents):
     one, two, three = ("alpha beta gamma delta epsilon", "red orange yellow green blue", "north east south west centre")
     docs = documents([(1, f"{one}\n{two}"), (2, one), (2, f"{three}\n{two}"), (3, three), (3, three), (4, None), (4, None)])
