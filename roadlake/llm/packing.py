@@ -28,7 +28,7 @@ from roadlake.session import run_dir
 SEQUENCE_TOKENS = 4096
 PARTITION_TOKENS = 2_000_000
 LEAST_PIECE = 512
-# Characters of text for each word remembered that are encoded together, so that their common words are looked up once.
+# Characters of text for each piece remembered that are encoded together, so that common pieces are looked up once.
 SLICE_CHARACTERS = 6
 BROADCAST_ROWS = 200_000
 _REST = "\0rest"
@@ -123,7 +123,7 @@ def pack_documents(
     the sequence) and ids (little-endian unsigned 32-bit). Every token lies in one piece. Only the
     last sequence of a packing partition is short. Documents with equal ids are packed each on its
     own, an empty table gives no rows, and columns other than id, source and text are ignored.
-    Fewer words ``remembered`` take less memory and more time; the result is the same.
+    Fewer pieces of text ``remembered`` take less memory and more time; the result is the same.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "token-ids")

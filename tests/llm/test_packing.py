@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 from array import array
 from collections import defaultdict
 
 from tokenizers import Tokenizer
 
 from roadlake.llm.packing import pack_documents
-from roadlake.llm.tokens import encode_texts
+from roadlake.llm.tokens import _loaded, encode_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up to be hard to split into words the way the tokenizer does.
@@ -26,6 +27,19 @@ def test_ids_equal_the_tokenizers():
     assert [array("I", x).tolist() for x in encode_texts(ODD, PATH)] == expected(ODD)
 
 
+def test_ids_of_mixed_signs_equal_the_tokenizers():
+    # Made up from characters that change each other when they meet.
+    signs = [*"aIsSKé'.,=3 \n\t", "'s", "'LL", "É", "İ", "Σ", "ñ", "×", "ǅ", "ж", "\u0301", "\u0331", "\u0338", "\x1c", "\x85", "\xa0", "\u3000", "中", "…", "😀"]
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(20_000)]
+    assert [array("I", x).tolist() for x in encode_texts(texts, PATH)] == expected(texts)
+
+
+def test_a_word_is_learned_once_whatever_its_case_and_the_signs_after_it():
+    encode_texts(["Zyxqo zyxqo, ZYXQO. zyxqo!\nzyxqo"], PATH)
+    assert sum("zyxqo" in (w if isinstance(w, str) else w.decode()).lower() for w in _loaded(PATH)[1]) == 1
+
+
 def test_every_token_is_packed_once(documents):
     texts = [*ODD, *[" ".join(f"word{i}x{j}" for j in range(7 * i)) for i in range(60)]]
     pieces = pack_documents(documents(texts), PATH, end_id=2, length=256, partition_tokens=20_000, least=32).collect()
