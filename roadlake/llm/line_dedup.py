@@ -93,7 +93,8 @@ def _distinct_rows(docs: DataFrame, id_column: str, folder: str) -> DataFrame:
 
 def _line_table(rows: DataFrame, least_words: int) -> DataFrame:
     """(id, place, key, codes) of each line of ``least_words`` or more words; ``codes`` has a number of 16 bits for each word."""
-    split = lambda line: F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+    # The letters a to z are named first, as most characters are among them.
+    split = lambda line: F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{N}]+"), F.lit(0))
     # Spark would split all texts once more to see which of them explode to nothing, but for the outer form.
     words = rows.select("id", F.posexplode_outer(F.transform(F.split("row.text", "\n"), split)).alias("place", "w")).where(F.size("w") >= least_words)
     code = lambda w: (F.when(F.length(w) <= 4, F.pmod(F.xxhash64(w), F.lit(_SHORT_CODES)))
@@ -107,7 +108,8 @@ def _all_runs(codes: Column) -> Column:
     def run(word: Column, place: Column) -> Column:
         words = [word, F.get(codes, place + 1), F.get(codes, place + 2)]
         short = reduce(Column.__add__, [(w < _SHORT_CODES - _MIDDLE).cast("long") for w in words])
-        return F.shiftleft(short, 61).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 3))
+        # Arrays that cannot hold null are sorted as plain numbers, which is much faster.
+        return F.coalesce(F.shiftleft(short, 61).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 3)), F.lit(0).cast("long"))
 
     return F.sort_array(F.array_distinct(F.transform(F.slice(codes, F.lit(1), F.greatest(F.size(codes) - 2, F.lit(0))), run)))
 

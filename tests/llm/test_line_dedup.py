@@ -142,3 +142,9 @@ def test_rows_that_repeat_an_id(documents):
     docs = documents([(1, f"{one}\n{two}"), (2, one), (2, f"{three}\n{two}"), (3, three), (3, three), (4, None), (4, None)])
     kept = dedup_lines(docs.select("doc_id", "text")).collect()
     assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, f"{one}\n{two}"), (2, ""), (2, three), (3, ""), (4, "")]
+
+
+def test_runs_cannot_be_null_and_so_are_sorted_as_plain_numbers(spark):
+    lines = spark.createDataFrame([([3, 1, 2, 3, 1, 2],), ([1, 2],)], "codes array<smallint>").select(line_dedup._all_runs(F.col("codes")).alias("runs"))
+    assert not lines.schema["runs"].dataType.containsNull
+    assert [len(row.runs) for row in lines.collect()] == [3, 0]
